@@ -1,0 +1,21 @@
+"""Joins against small tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is broadcast without further thought.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it is small.
+
+    The row count of ``small`` is measured first.  Above ``max_rows`` the join
+    is left to the planner as an ordinary shuffle join, where adaptive query
+    execution splits skewed partitions of ``big``.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
