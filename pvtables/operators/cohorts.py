@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvtables.functions.cohort import ALL_COHORT, cohort_code, cohort_label, is_placebo
+from pvtables.functions.cohort import (
+    ALL_COHORT,
+    PLACEBO_CODE,
+    PLACEBO_LABEL,
+    cohort_code,
+    cohort_label,
+    is_placebo,
+)
 
 # Most cohorts a report accepts: each becomes a column of the wide tables.
 MAX_COHORTS = 10_000
@@ -37,7 +44,7 @@ def cohort_dimension(pooled: DataFrame) -> DataFrame:
 
     A null subject_id counts as one subject.
     """
-    per_subject = pooled.groupBy("cohort", "cohort_label", "subject_id").agg()
+    per_subject = pooled.select("cohort", "cohort_label", "subject_id").distinct()
     return per_subject.groupBy("cohort", "cohort_label").agg(F.count(F.lit(1)).alias("n_subjects"))
 
 
@@ -74,17 +81,25 @@ class Cohorts:
         return self.labels[code]
 
 
-def collect_cohorts(pooled: DataFrame, validate: bool = True, max_cohorts: int = MAX_COHORTS) -> Cohorts:
+def collect_cohorts(
+    pooled: DataFrame, validate: bool = True, max_cohorts: int = MAX_COHORTS, placebo_from_code: bool = False
+) -> Cohorts:
     """Bring the cohort dimension to the driver, checked and capped.
 
     With ``validate`` the run stops with a ``ValueError`` naming the cohort when
     a code or label is null, a code has two labels, a label two codes, a label
     is reserved, or two labels differ only in case (Spark resolves column
     names without regard to case).  Codes come back in text order.
+    ``placebo_from_code`` reads the pooling from the placebo code itself, for
+    tables that no longer carry the treatment assignment.
     """
+    if placebo_from_code:
+        pooled_row = (F.col("cohort") == PLACEBO_CODE) & (F.col("cohort_label") == PLACEBO_LABEL)
+    else:
+        pooled_row = is_placebo()
     pairs = (
         pooled.groupBy("cohort", "cohort_label")
-        .agg(F.max(is_placebo().cast("int")).alias("pooled"))
+        .agg(F.max(F.coalesce(pooled_row, F.lit(False)).cast("int")).alias("pooled"))
         .limit(max_cohorts + 1)
         .collect()
     )
