@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvtables.functions.cohort import ALL_COHORT, FLAG_COLUMNS, FLAG_RULES, flag_match, is_event
@@ -73,13 +73,13 @@ def add_all_margin(df: DataFrame, by: Sequence[str], keys: Sequence[str], measur
     return df.unionByName(margin.select(*df.columns))
 
 
-def flag_counts(flags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def flag_counts(flags: DataFrame, by: Sequence[str] = (), margin: bool = True) -> DataFrame:
     """Per cohort, subjects and subjects with each flag, plus the 'All' row."""
     per_cohort = flags.groupBy(*by, *COHORT_KEYS).agg(
         F.count(F.lit(1)).alias("subjects"),
         *[F.count_if(F.col(f)).alias(f) for f in FLAG_COLUMNS],
     )
-    return add_all_margin(per_cohort, by, [], ["subjects", *FLAG_COLUMNS])
+    return add_all_margin(per_cohort, by, [], ["subjects", *FLAG_COLUMNS]) if margin else per_cohort
 
 
 def cohort_totals(reduced: DataFrame, by: Sequence[str] = (), margin: bool = True) -> DataFrame:
@@ -106,27 +106,6 @@ def term_counts(reduced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def terms_reported_by_two(reduced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Terms whose event rows carry at least two distinct subject_ids.
-
-    Counted over all cohorts, with a null id as one subject.  Two distinct
-    values exist exactly when the smallest and largest id differ, or when both
-    a null and a non-null id occur, so the test needs only min and max and
-    never a distinct count: one small, map-side combined aggregate.
-    """
-    stats = (
-        reduced.where(is_event())
-        .groupBy(*by, "pt")
-        .agg(
-            F.min("subject_id").alias("_lo"),
-            F.max("subject_id").alias("_hi"),
-            F.bool_or(F.col("subject_id").isNull()).alias("_null"),
-        )
-    )
-    two = (F.col("_lo") < F.col("_hi")) | (F.col("_null") & F.col("_lo").isNotNull())
-    return stats.where(two).select(*by, "pt")
-
-
 def common_terms(reduced: DataFrame, by: Sequence[str] = (), min_subjects: int = 2) -> DataFrame:
     """Terms with at least ``min_subjects`` distinct subjects over all cohorts.
 
@@ -144,10 +123,40 @@ def common_terms(reduced: DataFrame, by: Sequence[str] = (), min_subjects: int =
     return per_term.where(F.col("n_subjects") >= min_subjects)
 
 
-def keep_common_terms(reduced: DataFrame, by: Sequence[str] = (), min_subjects: int = 2) -> DataFrame:
-    """Event rows of terms reported by at least ``min_subjects`` subjects."""
+def term_cohort_counts(reduced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per term and cohort: subjects, events and the subject id range.
+
+    Besides the counts each row keeps the smallest and largest subject_id and
+    whether a null id occurs, which is enough to tell over all cohorts whether
+    a term has two distinct subjects (see :func:`keep_common`).
+    """
+    return (
+        reduced.where(is_event())
+        .groupBy(*by, "pt", *COHORT_KEYS)
+        .agg(
+            F.count(F.lit(1)).alias("n_subjects"),
+            F.sum("n_rows").alias("n_events"),
+            F.min("subject_id").alias("_lo"),
+            F.max("subject_id").alias("_hi"),
+            F.bool_or(F.col("subject_id").isNull()).alias("_null"),
+        )
+    )
+
+
+def keep_common(counts: DataFrame, reduced: DataFrame, by: Sequence[str] = (), min_subjects: int = 2) -> DataFrame:
+    """Rows of :func:`term_cohort_counts` whose term is common.
+
+    For the usual threshold of two subjects the id ranges of a term's cohorts
+    are merged with a window over the term's rows (a handful per term), so no
+    second pass over the AE rows is needed.  Other thresholds count distinct
+    subjects per term exactly.
+    """
     if min_subjects == 2:
-        terms = terms_reported_by_two(reduced, by)
-    else:
-        terms = common_terms(reduced, by, min_subjects).select(*by, "pt")
-    return reduced.where(is_event()).join(terms, [*by, "pt"], "left_semi")
+        per_term = Window.partitionBy(*by, "pt")
+        lo = F.min("_lo").over(per_term)
+        hi = F.max("_hi").over(per_term)
+        has_null = F.bool_or("_null").over(per_term)
+        marked = counts.withColumn("_common", (lo < hi) | (has_null & lo.isNotNull()))
+        return marked.where(F.col("_common")).drop("_common")
+    terms = common_terms(reduced, by, min_subjects).select(*by, "pt")
+    return counts.join(terms, [*by, "pt"], "left_semi")

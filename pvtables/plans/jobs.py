@@ -6,6 +6,7 @@ Each job takes a SparkSession and the folder that holds the Parquet tables
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,25 +20,29 @@ from pvtables.sources.tables import ARMS_TABLE, CSV_LINES_TABLE, read_ae_records
 # ---------------------------------------------------------------- the report
 
 
+def _reduced(pooled: DataFrame, by=()) -> DataFrame:
+    """The job's reduction, persisted: each summary reads it more than once."""
+    return counts.reduce_records(pooled, by).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def subject_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort, subjects with any AE, AR, AESI, SAE, fatal AE or discontinuation."""
     pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
-    cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.overview(counts.reduce_records(pooled), cohorts)
+    return rpt.overview(counts.record_flags(pooled))
 
 
 def subject_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per common term and cohort, subjects who reported it and their share."""
     pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
     cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.subject_incidence(counts.reduce_records(pooled), cohorts)
+    return rpt.subject_incidence(_reduced(pooled), cohorts)
 
 
 def event_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per common term and cohort, events and their share of cohort events."""
     pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
     cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.event_frequency(counts.reduce_records(pooled), cohorts)
+    return rpt.event_frequency(_reduced(pooled), cohorts)
 
 
 def event_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,22 +138,21 @@ def common_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overview_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subject overview computed separately for each study."""
     pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
-    cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.overview(counts.reduce_records(pooled, ["study_code"]), cohorts, ["study_code"])
+    return rpt.overview(counts.record_flags(pooled, ["study_code"]), by=["study_code"])
 
 
 def incidence_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject incidence of common terms computed separately for each study."""
     pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
     cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.subject_incidence(counts.reduce_records(pooled, ["study_code"]), cohorts, ["study_code"])
+    return rpt.subject_incidence(_reduced(pooled, ["study_code"]), cohorts, ["study_code"])
 
 
 def event_frequency_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event frequency of common terms computed separately for each study."""
     pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
     cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.event_frequency(counts.reduce_records(pooled, ["study_code"]), cohorts, ["study_code"])
+    return rpt.event_frequency(_reduced(pooled, ["study_code"]), cohorts, ["study_code"])
 
 
 # ------------------------------------------------- incidence of flagged events
@@ -157,9 +161,9 @@ def event_frequency_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _flagged_incidence(spark: SparkSession, tables_dir: str, flag: str) -> DataFrame:
     pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
     cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    reduced = counts.reduce_records(pooled)
-    qualifying = counts.reduce_records(pooled.where(flag_match(flag)))
-    return rpt.term_incidence(qualifying, reduced, cohorts)
+    reduced = _reduced(pooled)
+    totals = counts.cohort_totals(reduced, margin=False)
+    return rpt.term_incidence(reduced.where(F.col(flag)), totals, cohorts)
 
 
 def serious_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +268,7 @@ def incidence_clean_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = records.withColumn("pt", F.when(key != "", key))
     pooled = rpt.prepare(spark, keyed)
     cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.subject_incidence(counts.reduce_records(pooled), cohorts)
+    return rpt.subject_incidence(_reduced(pooled), cohorts)
 
 
 # ------------------------------------------------------------- exploration

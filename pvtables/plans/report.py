@@ -2,9 +2,10 @@
 
 ``build_report`` prepares the AE input once (placebo pooling, one reduction to
 cohort x subject x term) and derives the three summaries and the listing from
-it.  Everything stays lazy; in a single action Spark reuses the shared
-reduction's shuffle, and :func:`write_report` cuts the lineage at the reduction
-so that the four outputs are written without recomputing it.
+it.  The reduction is persisted, so however many of the tables are computed,
+in one action or several, the AE rows are scanned and shuffled once for the
+summaries; :func:`checkpointed_report` instead saves it to the shared
+checkpoint folder, which also survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -13,22 +14,24 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvtables.functions.cells import format_cell
-from pvtables.functions.cohort import ALL_COHORT, EVENTS_ITEM, FLAG_COLUMNS, FLAG_ITEMS, SUBJECTS_ITEM, is_event
+from pvtables.functions.cohort import ALL_COHORT, EVENTS_ITEM, FLAG_ITEMS, SUBJECTS_ITEM, is_event
 from pvtables.operators.cohorts import Cohorts, collect_cohorts, pool_placebo
 from pvtables.operators.counts import (
     cohort_totals,
     flag_counts,
-    keep_common_terms,
+    keep_common,
     reduce_records,
     subject_flags,
+    term_cohort_counts,
     term_counts,
 )
 from pvtables.operators.ordering import listing_order, number_rows
-from pvtables.operators.summary import summarize
+from pvtables.operators.summary import complete_cohorts, finish_summary, with_denominators
 from pvtables.sources.tables import ae_input
 
 # Listing columns: display header -> AE column.
@@ -61,45 +64,61 @@ LISTING_COLUMNS = [
 ]
 
 
-def overview(reduced: DataFrame, cohorts: Cohorts, by: Sequence[str] = ()) -> DataFrame:
-    """Subjects with each safety flag per cohort, against cohort subjects."""
-    counts = flag_counts(subject_flags(reduced, by), by).where(F.col("cohort") != ALL_COHORT)
-    items = counts.unpivot([*by, "cohort", "cohort_label", "subjects"], FLAG_COLUMNS, "flag", "n")
-    label = F.create_map(*[F.lit(x) for kv in FLAG_ITEMS.items() for x in kv])
-    items = items.select(*by, label[F.col("flag")].alias("item"), "cohort", "n")
-    denominators = counts.select(*by, "cohort", "cohort_label", F.col("subjects").alias("denominator"))
-    return summarize(items, denominators, cohorts, SUBJECTS_ITEM, by, complete=False)
+def overview(rows: DataFrame, cohorts: Cohorts | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Subjects with each safety flag per cohort, against cohort subjects.
 
+    ``rows`` is the reduced table or the per-row layout of
+    :func:`~pvtables.operators.counts.record_flags`.
+    """
+    per_cohort = flag_counts(subject_flags(rows, by), by, margin=False)
+    per_cohort = per_cohort.withColumn("denominator", F.col("subjects"))
+    items = {**FLAG_ITEMS, "subjects": SUBJECTS_ITEM}
+    cells = per_cohort.unpivot([*by, "cohort", "cohort_label", "denominator"], list(items), "flag", "n")
+    label = F.create_map(*[F.lit(x) for kv in items.items() for x in kv])
+    cells = cells.select(*by, label[F.col("flag")].alias("item"), "cohort", "cohort_label", "n", "denominator")
+    return finish_summary(cells, by)
+
+
+def term_summary(
+    counts: DataFrame, totals: DataFrame, cohorts: Cohorts, measure: str, denominator: str, total_item: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Summary of per-term counts against per-cohort totals.
+
+    ``counts`` is per term and cohort, ``totals`` per cohort (see
+    :func:`~pvtables.operators.counts.cohort_totals`); ``measure`` and
+    ``denominator`` name the columns used from each.
+    """
+    cells = complete_cohorts(counts.select(*by, F.col("pt").alias("item"), "cohort", F.col(measure).alias("n")), cohorts.codes, by)
+    dens = totals.select(*by, "cohort", "cohort_label", F.col(denominator).alias("denominator"))
+    return finish_summary(with_denominators(cells, dens, total_item, by), by)
 
-def term_incidence(qualifying: DataFrame, reduced: DataFrame, cohorts: Cohorts, by: Sequence[str] = ()) -> DataFrame:
+
+def term_incidence(qualifying: DataFrame, totals: DataFrame, cohorts: Cohorts, by: Sequence[str] = ()) -> DataFrame:
     """Distinct subjects per term among ``qualifying`` rows, against all subjects.
 
-    ``qualifying`` is a subset of ``reduced``'s event rows; the denominators
-    are the distinct subjects of each cohort over every row, roster included.
+    ``qualifying`` holds reduced event rows; ``totals`` the cohort totals over
+    every row, roster included.
     """
-    counts = term_counts(qualifying, by).select(*by, F.col("pt").alias("item"), "cohort", F.col("n_subjects").alias("n"))
-    totals = cohort_totals(reduced, by, margin=False)
-    denominators = totals.select(*by, "cohort", "cohort_label", F.col("subjects").alias("denominator"))
-    return summarize(counts, denominators, cohorts, SUBJECTS_ITEM, by)
+    return term_summary(term_counts(qualifying, by), totals, cohorts, "n_subjects", "subjects", SUBJECTS_ITEM, by)
 
 
-def subject_incidence(reduced: DataFrame, cohorts: Cohorts, by: Sequence[str] = (), min_subjects: int = 2) -> DataFrame:
+def subject_incidence(reduced: DataFrame, cohorts: Cohorts, by: Sequence[str] = (), min_subjects: int = 2, totals: DataFrame | None = None) -> DataFrame:
     """Subjects per common term and cohort, as a share of cohort subjects."""
-    return term_incidence(keep_common_terms(reduced, by, min_subjects), reduced, cohorts, by)
+    totals = cohort_totals(reduced, by, margin=False) if totals is None else totals
+    common = keep_common(term_cohort_counts(reduced, by), reduced, by, min_subjects)
+    return term_summary(common, totals, cohorts, "n_subjects", "subjects", SUBJECTS_ITEM, by)
 
 
-def event_frequency(reduced: DataFrame, cohorts: Cohorts, by: Sequence[str] = (), min_subjects: int = 2) -> DataFrame:
+def event_frequency(reduced: DataFrame, cohorts: Cohorts, by: Sequence[str] = (), min_subjects: int = 2, totals: DataFrame | None = None) -> DataFrame:
     """Events per common term and cohort, as a share of all cohort events.
 
     The denominators count every event of the cohort, common term or not, so
     the term rows need not add up to 100%; a cohort without events gets a
     null share.
     """
-    common = keep_common_terms(reduced, by, min_subjects)
-    counts = term_counts(common, by).select(*by, F.col("pt").alias("item"), "cohort", F.col("n_events").alias("n"))
-    totals = cohort_totals(reduced, by, margin=False)
-    denominators = totals.select(*by, "cohort", "cohort_label", F.col("events").alias("denominator"))
-    return summarize(counts, denominators, cohorts, EVENTS_ITEM, by)
+    totals = cohort_totals(reduced, by, margin=False) if totals is None else totals
+    common = keep_common(term_cohort_counts(reduced, by), reduced, by, min_subjects)
+    return term_summary(common, totals, cohorts, "n_events", "events", EVENTS_ITEM, by)
 
 
 def listing_tiebreak(df: DataFrame) -> list[str]:
@@ -130,6 +149,12 @@ class SafetyReport:
     event_frequency: DataFrame
     listing: DataFrame
     cohorts: Cohorts
+    reduced: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the persisted reduction shared by the summaries."""
+        if self.reduced is not None:
+            self.reduced.unpersist()
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -154,16 +179,22 @@ def build_report(spark: SparkSession, source, dedup: bool = False, min_subjects:
     ``source`` is a DataFrame, a Parquet path or a folder of CSV deliveries.
     Anything else raises ``TypeError``; a missing required column or an
     ambiguous cohort raises ``ValueError`` before any table is computed.
+    The shared reduction is persisted (memory, spilling to disk) so the three
+    summaries scan and shuffle the AE rows once; call
+    :meth:`SafetyReport.release` when the tables have been written.
     """
     pooled = prepare(spark, source, dedup)
     cohorts = collect_cohorts(pooled, validate=True)
-    reduced = reduce_records(pooled) if reduced is None else reduced
+    if reduced is None:
+        reduced = reduce_records(pooled).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = cohort_totals(reduced, margin=False)
     return SafetyReport(
         overview=overview(reduced, cohorts),
-        subject_incidence=subject_incidence(reduced, cohorts, min_subjects=min_subjects),
-        event_frequency=event_frequency(reduced, cohorts, min_subjects=min_subjects),
+        subject_incidence=subject_incidence(reduced, cohorts, min_subjects=min_subjects, totals=totals),
+        event_frequency=event_frequency(reduced, cohorts, min_subjects=min_subjects, totals=totals),
         listing=listing(pooled, cohorts),
         cohorts=cohorts,
+        reduced=reduced,
     )
 
 
