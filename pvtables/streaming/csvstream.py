@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pvtables.sources.csvfiles import read_csv_deliveries, write_delivery
 from pvtables.streaming.reports import StreamRun, start_query
 
+# Columns of Spark's binary-file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Files handed to one micro-batch; bounds what a batch lists on the driver.
 FILES_PER_TRIGGER = 16
 
@@ -24,6 +27,7 @@ def csv_ingest_stream(spark: SparkSession, folder: str, run: StreamRun, until_do
     """Watch ``folder`` for CSV files and load each new file once."""
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(folder)

@@ -64,8 +64,11 @@ def merge_days(spark: SparkSession, records: DataFrame, target: str, days: list
     if held is not None:
         others = held.where(~F.col(DAY).isin(new_days)).select("record_id")
         fresh = fresh.join(others, "record_id", "left_anti")
+    # Range-partition on (day, record_id): each task writes a run of whole
+    # days, and a day holding many records is still split between tasks.
     (
         fresh.select(*records.columns, DAY)
+        .repartitionByRange(DAY, "record_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
