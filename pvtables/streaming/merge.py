@@ -1,20 +1,22 @@
 """Merging daily AE deliveries into a curated table keyed by record_id.
 
 Each UTC day of ``received_at`` is one batch.  A batch inserts the records the
-target does not hold yet (one copy each) and skips the others.  The target is
-a Parquet table partitioned by the batch day, and a day's partition is only
-ever replaced whole, so merging a day again gives the same partition: reruns
-are idempotent.  A small log of merged days lets a stopped run resume from
-the first day not yet merged.
-
-Many pending days are merged in one set-based pass.  Copies of a record are
-identical, ``received_at`` included, so all copies fall on the same day; the
-record's first day is therefore simply its day, and a pass over several days
-writes exactly what merging them one after another would.
+target does not hold yet (one copy each) and skips the others.  A log of
+merged days lets a stopped run resume from the first day not yet merged, and
+merging a day that the log already holds changes nothing.
+
+All pending days are merged in one set-based pass, written as one partition
+of the target named after the pass's first day.  Copies of a record are
+identical, ``received_at`` included, so all copies fall on the same day, and a
+pass over several days writes exactly what merging them one after another
+would.  If a run stops after writing a pass but before logging it, the rerun
+finds the same pending days, rebuilds the same pass and replaces its
+partition, so nothing is inserted twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,55 +25,50 @@ from pyspark.sql import functions as F
 from pvtables.functions.timeparts import utc_date
 
 DAY = "merge_day"
+PASS = "merge_pass"
 
 
 def _log_path(target: str) -> str:
     return target.rstrip("/") + "_merged_days"
 
 
-def merged_days(spark: SparkSession, target: str) -> DataFrame | None:
-    """Days already merged into ``target`` (None before the first merge)."""
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(_log_path(target))
+        return spark.read.parquet(path)
     except Exception:
         return None
 
 
-def _existing(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        return None
+def last_merged_day(spark: SparkSession, target: str) -> dt.date | None:
+    """The latest day already merged into ``target``."""
+    log = _read_or_none(spark, _log_path(target))
+    return None if log is None else log.agg(F.max(DAY)).first()[0]
 
 
-def merge_days(spark: SparkSession, records: DataFrame, target: str, days: list | None = None) -> list:
-    """Merge the given days (default: every day after the last merged one).
+def merge_days(spark: SparkSession, records: DataFrame, target: str, through: dt.date | None = None) -> list:
+    """Merge every unmerged day of ``records`` (up to ``through``) into ``target``.
 
-    Returns the merged days.  Only days present in ``records`` are merged.
+    Returns the days merged by this call, in order.
     """
     batches = records.withColumn(DAY, utc_date("received_at"))
-    done = merged_days(spark, target)
-    if days is None:
-        last = done.agg(F.max(DAY)).first()[0] if done is not None else None
-        pending = batches if last is None else batches.where(F.col(DAY) > F.lit(last))
-    else:
-        pending = batches.where(F.col(DAY).isin(list(days)))
+    last = last_merged_day(spark, target)
+    pending = batches if last is None else batches.where(F.col(DAY) > F.lit(last))
+    if through is not None:
+        pending = pending.where(F.col(DAY) <= F.lit(through))
     new_days = [r[0] for r in pending.select(DAY).distinct().orderBy(DAY).collect()]
     if not new_days:
         return []
+    pass_id = "from_" + new_days[0].isoformat()
     fresh = pending.dropDuplicates(["record_id"])
-    held = _existing(spark, target)
+    held = _read_or_none(spark, target)
     if held is not None:
-        others = held.where(~F.col(DAY).isin(new_days)).select("record_id")
+        others = held.where(F.col(PASS) != F.lit(pass_id)).select("record_id")
         fresh = fresh.join(others, "record_id", "left_anti")
-    # Range-partition on (day, record_id): each task writes a run of whole
-    # days, and a day holding many records is still split between tasks.
     (
-        fresh.select(*records.columns, DAY)
-        .repartitionByRange(DAY, "record_id")
+        fresh.select(*records.columns, F.lit(pass_id).alias(PASS))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
+        .partitionBy(PASS)
         .parquet(target)
     )
     log = spark.createDataFrame([(d,) for d in new_days], f"{DAY} date")
@@ -80,8 +77,8 @@ def merge_days(spark: SparkSession, records: DataFrame, target: str, days: list
 
 
 def merged_table(spark: SparkSession, target: str) -> DataFrame:
-    """The curated table without its batch-day column."""
-    return spark.read.parquet(target).drop(DAY)
+    """The curated table without its bookkeeping column."""
+    return spark.read.parquet(target).drop(PASS)
 
 
 def target_in(root: str) -> str:
