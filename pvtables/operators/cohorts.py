@@ -90,10 +90,15 @@ def collect_cohorts(
     a code or label is null, a code has two labels, a label two codes, a label
     is reserved, or two labels differ only in case (Spark resolves column
     names without regard to case).  Codes come back in text order.
-    ``placebo_from_code`` reads the pooling from the placebo code itself, for
-    tables that no longer carry the treatment assignment.
+
+    ``pooled`` may be the pooled rows or any table derived from them that
+    keeps the cohort columns, such as the reduced table, whose ``placebo``
+    column tells whether rows were pooled.  ``placebo_from_code`` reads the
+    pooling from the placebo code itself, for tables that carry neither.
     """
-    if placebo_from_code:
+    if "placebo" in pooled.columns:
+        pooled_row = F.col("placebo")
+    elif placebo_from_code or "treatment_assignment" not in pooled.columns:
         pooled_row = (F.col("cohort") == PLACEBO_CODE) & (F.col("cohort_label") == PLACEBO_LABEL)
     else:
         pooled_row = is_placebo()

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvtables.functions.cohort import ALL_COHORT, FLAG_COLUMNS, FLAG_RULES, flag_match, is_event
+from pvtables.functions.cohort import ALL_COHORT, FLAG_COLUMNS, FLAG_RULES, flag_match, is_event, is_placebo
 
 COHORT_KEYS = ["cohort", "cohort_label"]
 
@@ -27,8 +27,8 @@ COHORT_KEYS = ["cohort", "cohort_label"]
 def record_flags(pooled: DataFrame, by: Sequence[str] = (), term: str = "pt") -> DataFrame:
     """Pooled rows in the reduced layout, one input row per output row.
 
-    Columns: ``by``, cohort, cohort_label, subject_id, pt, n_rows (1) and the
-    per-row flag rules.  ``term`` names the column used as the preferred term.
+    Columns: ``by``, cohort, cohort_label, subject_id, pt, n_rows (1), the
+    per-row flag rules and ``placebo`` (the row was pooled into placebo).  ``term`` names the column used as the preferred term.
     """
     return pooled.select(
         *by,
@@ -37,6 +37,7 @@ def record_flags(pooled: DataFrame, by: Sequence[str] = (), term: str = "pt") ->
         F.col(term).alias("pt"),
         F.lit(1).cast("long").alias("n_rows"),
         *[flag_match(f).alias(f) for f in FLAG_RULES],
+        is_placebo().alias("placebo"),
     )
 
 
@@ -46,6 +47,7 @@ def reduce_records(pooled: DataFrame, by: Sequence[str] = (), term: str = "pt")
     return rows.groupBy(*by, *COHORT_KEYS, "subject_id", "pt").agg(
         F.sum("n_rows").alias("n_rows"),
         *[F.bool_or(f).alias(f) for f in FLAG_RULES],
+        F.bool_or("placebo").alias("placebo"),
     )
 
 

@@ -4,8 +4,9 @@ A ``row_number()`` over an unpartitioned window moves every row to one task.
 Instead the rows are range-partitioned and sorted on the order keys; each
 partition numbers its own rows and adds the row count of all partitions before
 it.  Only one small row per partition is aggregated and broadcast.  The
-sorted rows are checkpointed to the shared checkpoint folder first, so that
-the counts and the numbered rows are read from one saved copy.
+sorted rows are saved to the shared checkpoint folder first (one write, no
+recomputation), so that the counts and the numbered rows are read from one
+saved copy.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvtables.session import ensure_checkpoint_dir
+from pvtables.session import work_dir
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_order", partitions: int | None = None) -> DataFrame:
@@ -28,14 +29,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_order",
     are, and it bounds the broadcast table of offsets.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    # The tagged rows are saved once, so the partition sizes and the rows they
-    # number come from the same data even if a task is re-run elsewhere.
-    tagged = ordered.withColumns(
-        {"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
-    ).checkpoint(eager=True)
+    # The tagged rows are written once to the shared checkpoint folder, so the
+    # partition sizes and the rows they number come from the same saved data
+    # even if a task is re-run elsewhere.
+    saved = work_dir(spark, "row_numbers")
+    ordered.withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}).write.parquet(saved)
+    tagged = spark.read.parquet(saved)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

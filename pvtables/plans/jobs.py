@@ -6,7 +6,6 @@ Each job takes a SparkSession and the folder that holds the Parquet tables
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +20,8 @@ from pvtables.sources.tables import ARMS_TABLE, CSV_LINES_TABLE, read_ae_records
 
 
 def _reduced(pooled: DataFrame, by=()) -> DataFrame:
-    """The job's reduction, persisted: each summary reads it more than once."""
-    return counts.reduce_records(pooled, by).persist(StorageLevel.MEMORY_AND_DISK)
+    """The job's reduction to one row per cohort, subject and term."""
+    return counts.reduce_records(pooled, by)
 
 
 def subject_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,16 +32,14 @@ def subject_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per common term and cohort, subjects who reported it and their share."""
-    pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
-    cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.subject_incidence(_reduced(pooled), cohorts)
+    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
+    return rpt.subject_incidence(reduced, cohort_ops.collect_cohorts(reduced, validate=False))
 
 
 def event_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per common term and cohort, events and their share of cohort events."""
-    pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
-    cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.event_frequency(_reduced(pooled), cohorts)
+    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
+    return rpt.event_frequency(reduced, cohort_ops.collect_cohorts(reduced, validate=False))
 
 
 def event_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,25 +140,22 @@ def overview_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incidence_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject incidence of common terms computed separately for each study."""
-    pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
-    cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.subject_incidence(_reduced(pooled, ["study_code"]), cohorts, ["study_code"])
+    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)), ["study_code"])
+    return rpt.subject_incidence(reduced, cohort_ops.collect_cohorts(reduced, validate=False), ["study_code"])
 
 
 def event_frequency_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event frequency of common terms computed separately for each study."""
-    pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
-    cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.event_frequency(_reduced(pooled, ["study_code"]), cohorts, ["study_code"])
+    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)), ["study_code"])
+    return rpt.event_frequency(reduced, cohort_ops.collect_cohorts(reduced, validate=False), ["study_code"])
 
 
 # ------------------------------------------------- incidence of flagged events
 
 
 def _flagged_incidence(spark: SparkSession, tables_dir: str, flag: str) -> DataFrame:
-    pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
-    cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    reduced = _reduced(pooled)
+    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
+    cohorts = cohort_ops.collect_cohorts(reduced, validate=False)
     totals = counts.cohort_totals(reduced, margin=False)
     return rpt.term_incidence(reduced.where(F.col(flag)), totals, cohorts)
 
@@ -266,9 +260,8 @@ def incidence_clean_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_ae_records(spark, tables_dir)
     key = quality.term_key("pt")
     keyed = records.withColumn("pt", F.when(key != "", key))
-    pooled = rpt.prepare(spark, keyed)
-    cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
-    return rpt.subject_incidence(_reduced(pooled), cohorts)
+    reduced = _reduced(rpt.prepare(spark, keyed))
+    return rpt.subject_incidence(reduced, cohort_ops.collect_cohorts(reduced, validate=False))
 
 
 # ------------------------------------------------------------- exploration

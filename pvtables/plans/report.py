@@ -2,10 +2,9 @@
 
 ``build_report`` prepares the AE input once (placebo pooling, one reduction to
 cohort x subject x term) and derives the three summaries and the listing from
-it.  The reduction is persisted, so however many of the tables are computed,
-in one action or several, the AE rows are scanned and shuffled once for the
-summaries; :func:`checkpointed_report` instead saves it to the shared
-checkpoint folder, which also survives the loss of executors.
+it.  The reduction is saved once to the shared checkpoint folder, so however
+many of the tables are computed, in one action or several, the AE rows are
+scanned and shuffled once for the summaries.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +30,7 @@ from pvtables.operators.counts import (
 )
 from pvtables.operators.ordering import listing_order, number_rows
 from pvtables.operators.summary import complete_cohorts, finish_summary, with_denominators
+from pvtables.session import work_dir
 from pvtables.sources.tables import ae_input
 
 # Listing columns: display header -> AE column.
@@ -151,11 +150,6 @@ class SafetyReport:
     cohorts: Cohorts
     reduced: DataFrame | None = None
 
-    def release(self) -> None:
-        """Drop the persisted reduction shared by the summaries."""
-        if self.reduced is not None:
-            self.reduced.unpersist()
-
     def tables(self) -> dict[str, DataFrame]:
         return {
             "table_1": self.overview,
@@ -179,14 +173,14 @@ def build_report(spark: SparkSession, source, dedup: bool = False, min_subjects:
     ``source`` is a DataFrame, a Parquet path or a folder of CSV deliveries.
     Anything else raises ``TypeError``; a missing required column or an
     ambiguous cohort raises ``ValueError`` before any table is computed.
-    The shared reduction is persisted (memory, spilling to disk) so the three
-    summaries scan and shuffle the AE rows once; call
-    :meth:`SafetyReport.release` when the tables have been written.
+    The shared reduction is written once to the shared checkpoint folder, so
+    the three summaries scan and shuffle the AE rows once and read the saved
+    reduction afterwards, whether the tables are computed together or apart.
     """
     pooled = prepare(spark, source, dedup)
-    cohorts = collect_cohorts(pooled, validate=True)
     if reduced is None:
-        reduced = reduce_records(pooled).persist(StorageLevel.MEMORY_AND_DISK)
+        reduced = save_reduction(spark, reduce_records(pooled))
+    cohorts = collect_cohorts(reduced, validate=True)
     totals = cohort_totals(reduced, margin=False)
     return SafetyReport(
         overview=overview(reduced, cohorts),
@@ -255,15 +249,13 @@ def write_report(report: SafetyReport, out_dir: str, fmt: str = "parquet") -> di
     return paths
 
 
-def checkpointed_report(spark: SparkSession, source, dedup: bool = False) -> SafetyReport:
-    """A report whose shared reduction is checkpointed to the cluster folder.
+def save_reduction(spark: SparkSession, reduced: DataFrame) -> DataFrame:
+    """Write the reduction under the shared checkpoint folder and read it back.
 
-    Use it before writing the tables separately: each output then reads the
-    saved reduction instead of scanning and shuffling the AE table again.
+    The saved table cuts the lineage: later tables read it instead of the AE
+    rows, and a lost executor only costs re-reading files, not recomputing
+    the shuffle.
     """
-    from pvtables.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    pooled = prepare(spark, source, dedup)
-    reduced = reduce_records(pooled).checkpoint(eager=True)
-    return build_report(spark, pooled.drop("cohort", "cohort_label"), reduced=reduced)
+    path = work_dir(spark, "reduced")
+    reduced.write.parquet(path)
+    return spark.read.parquet(path)
