@@ -239,11 +239,22 @@ def wide_summary(summary: DataFrame, cohorts: Cohorts) -> DataFrame:
     return wide.select("item", *labels, "row_order").orderBy("row_order")
 
 
+def listing_display(listed: DataFrame) -> DataFrame:
+    """The listing under its display headers, in listing order."""
+    return listed.select("row_order", *[F.col(c).alias(h) for h, c in LISTING_HEADERS.items()]).orderBy("row_order")
+
+
 def write_report(report: SafetyReport, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write the four tables as separate outputs under ``out_dir``."""
+    """Write the four tables as separate outputs under ``out_dir``.
+
+    The summaries are written in long form, the listing under its display
+    headers (Group, Rnd. ID, PT, ...).
+    """
     paths = {}
     for name, table in report.tables().items():
         path = os.path.join(out_dir, name)
+        if name == "table_4":
+            table = listing_display(table)
         table.write.mode("overwrite").format(fmt).save(path)
         paths[name] = path
     return paths
