@@ -6,15 +6,17 @@ Each job takes a SparkSession and the folder that holds the Parquet tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pvtables.functions.cohort import FLAG_COLUMNS, flag_match
+from pvtables.functions.cells import format_cell
+from pvtables.functions.cohort import ALL_COHORT, FLAG_COLUMNS, SUBJECTS_ITEM, flag_match, is_event
 from pvtables.operators import approx, counts, profiles, quality
 from pvtables.operators import cohorts as cohort_ops
 from pvtables.plans import report as rpt
 from pvtables.sources import csvfiles
-from pvtables.sources.tables import ARMS_TABLE, CSV_LINES_TABLE, read_ae_records, read_table
+from pvtables.operators.summary import complete_cohorts, with_denominators
+from pvtables.sources.tables import ARMS_TABLE, CSV_LINES_TABLE, ae_input, read_ae_records, read_table
 
 # ---------------------------------------------------------------- the report
 
@@ -59,22 +61,28 @@ def safety_report_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rpt.stack_report(rpt.build_report(spark, read_ae_records(spark, tables_dir), dedup=True))
 
 
+def _validated(spark: SparkSession, tables_dir: str):
+    """Reduction and validated cohort dimension, for the report's layout."""
+    reduced = counts.reduce_records(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
+    return reduced, cohort_ops.collect_cohorts(reduced, validate=True)
+
+
 def overview_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject overview in the report's layout."""
-    report = rpt.build_report(spark, read_ae_records(spark, tables_dir))
-    return rpt.wide_summary(report.overview, report.cohorts)
+    reduced, cohorts = _validated(spark, tables_dir)
+    return rpt.wide_summary(rpt.overview(reduced), cohorts)
 
 
 def subject_incidence_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject incidence of common terms in the report's layout."""
-    report = rpt.build_report(spark, read_ae_records(spark, tables_dir))
-    return rpt.wide_summary(report.subject_incidence, report.cohorts)
+    reduced, cohorts = _validated(spark, tables_dir)
+    return rpt.wide_summary(rpt.subject_incidence(reduced, cohorts), cohorts)
 
 
 def event_frequency_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event frequency of common terms in the report's layout."""
-    report = rpt.build_report(spark, read_ae_records(spark, tables_dir))
-    return rpt.wide_summary(report.event_frequency, report.cohorts)
+    reduced, cohorts = _validated(spark, tables_dir)
+    return rpt.wide_summary(rpt.event_frequency(reduced, cohorts), cohorts)
 
 
 # ------------------------------------------------------- report building blocks
@@ -353,3 +361,113 @@ def csv_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: lines, blanks, loaded rows, rejected lines, subjects."""
     return csvfiles.delivery_summary(_csv_delivery(spark, tables_dir))
+
+
+# ----------------------------------------------- steps of the report on their own
+
+
+def table_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The AE table as the report accepts it, required columns checked."""
+    return ae_input(spark, read_ae_records(spark, tables_dir))
+
+
+def event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled event rows: every row with a preferred term, repeats kept."""
+    pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
+    return pooled.where(is_event()).select("record_id", "subject_id", "cohort", "cohort_label", "pt")
+
+
+def listing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event listing under its display headers."""
+    return rpt.listing_display(event_listing(spark, tables_dir))
+
+
+def cohort_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column order and label of each cohort code in the report's layout."""
+    reduced, _ = _validated(spark, tables_dir)
+    pairs = reduced.select("cohort", F.col("cohort_label").alias("column_name")).distinct()
+    pairs = pairs.unionByName(spark.range(1).select(F.lit(ALL_COHORT).alias("cohort"), F.lit(ALL_COHORT).alias("column_name")))
+    order = Window.orderBy((F.col("cohort") == ALL_COHORT).asc(), F.col("cohort").asc())
+    return pairs.select(F.row_number().over(order).cast("int").alias("position"), "cohort", "column_name")
+
+
+def complete_term_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every common term against every cohort, absent counts filled with 0."""
+    reduced = counts.reduce_records(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
+    cohorts = cohort_ops.collect_cohorts(reduced, validate=False)
+    common = counts.keep_common(counts.term_cohort_counts(reduced), reduced)
+    subjects = complete_cohorts(common.select(F.col("pt").alias("item"), "cohort", F.col("n_subjects").alias("n")), cohorts.codes)
+    events = complete_cohorts(common.select(F.col("pt").alias("item"), "cohort", F.col("n_events").alias("n")), cohorts.codes)
+    return subjects.withColumnRenamed("n", "n_subjects").join(events.withColumnRenamed("n", "n_events"), ["item", "cohort"])
+
+
+def attach_denominators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subject-incidence cells with their cohort denominators, before the margin."""
+    reduced = counts.reduce_records(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
+    cohorts = cohort_ops.collect_cohorts(reduced, validate=False)
+    common = counts.keep_common(counts.term_cohort_counts(reduced), reduced)
+    cells = complete_cohorts(common.select(F.col("pt").alias("item"), "cohort", F.col("n_subjects").alias("n")), cohorts.codes)
+    totals = counts.cohort_totals(reduced, margin=False)
+    dens = totals.select("cohort", "cohort_label", F.col("subjects").alias("denominator"))
+    return with_denominators(cells, dens, SUBJECTS_ITEM)
+
+
+def _summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reduced = counts.reduce_records(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
+    cohorts = cohort_ops.collect_cohorts(reduced, validate=False)
+    totals = counts.cohort_totals(reduced, margin=False)
+    parts = [
+        ("table_1", rpt.overview(reduced)),
+        ("table_2", rpt.subject_incidence(reduced, cohorts, totals=totals)),
+        ("table_3", rpt.event_frequency(reduced, cohorts, totals=totals)),
+    ]
+    out = None
+    for name, table in parts:
+        table = table.select(F.lit(name).alias("table_name"), *table.columns)
+        out = table if out is None else out.unionByName(table)
+    return out
+
+
+def item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per summary table and item: the All count that orders the rows."""
+    rows = _summary_tables(spark, tables_dir).where(F.col("cohort") == ALL_COHORT)
+    return rows.select("table_name", "item", F.col("n").alias("all_n"), "row_order")
+
+
+def all_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The All rows of the three summaries: sums of the cohort rows."""
+    rows = _summary_tables(spark, tables_dir).where(F.col("cohort") == ALL_COHORT)
+    return rows.select("table_name", "item", "n", "denominator", "pct")
+
+
+def format_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every summary cell rendered as text, with its typed count and share."""
+    rows = _summary_tables(spark, tables_dir)
+    return rows.select("table_name", "item", "cohort", "n", "pct", format_cell("n", "pct").alias("value"))
+
+
+def subjects_per_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct subjects per cohort over all rows, with the All row."""
+    return cohort_totals(spark, tables_dir).select("cohort", "cohort_label", "subjects")
+
+
+def events_per_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event rows per cohort, with the All row."""
+    return cohort_totals(spark, tables_dir).select("cohort", "cohort_label", "events")
+
+
+def term_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct subjects per term and cohort."""
+    return term_counts(spark, tables_dir).select("pt", "cohort", "n_subjects")
+
+
+def term_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event rows per term and cohort."""
+    return term_counts(spark, tables_dir).select("pt", "cohort", "n_events")
+
+
+def unpivot_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag counts per cohort turned into one row per cohort and flag."""
+    per_cohort = flag_counts(spark, tables_dir)
+    cols = ["subjects", *FLAG_COLUMNS]
+    return per_cohort.unpivot(["cohort", "cohort_label"], cols, "flag", "n")
