@@ -29,7 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--input", required=True, help="Parquet table or folder of CSV deliveries")
     rep.add_argument("--output", required=True, help="folder for table_1 .. table_4")
     rep.add_argument("--dedup", action="store_true", help="keep one row per record_id first")
-    rep.add_argument("--format", default="parquet")
+    rep.add_argument("--format", default="parquet", help="output format")
+    rep.add_argument("--input-format", choices=["csv", "parquet"], default=None, help="how to read --input")
     ing = sub.add_parser("ingest-csv", help="load delivered CSV files")
     ing.add_argument("--input", required=True)
     ing.add_argument("--records", required=True)
@@ -45,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"pvtables-{args.command}").getOrCreate()
     if args.command == "report":
-        write_report(build_report(spark, args.input, dedup=args.dedup), args.output, args.format)
+        report = build_report(spark, args.input, dedup=args.dedup, source_format=args.input_format)
+        write_report(report, args.output, args.format)
     elif args.command == "ingest-csv":
         load_deliveries(spark, args.input, args.records, args.quarantine)
     elif args.command == "merge":

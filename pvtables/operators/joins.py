@@ -19,3 +19,14 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on, bound: int, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join with a side whose row count is known not to exceed ``bound``.
+
+    When the bound is within ``max_rows`` the side is broadcast without
+    computing it first; otherwise its size is measured as in :func:`join_small`.
+    """
+    if bound <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return join_small(big, small, on, how, max_rows)

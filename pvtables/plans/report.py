@@ -159,15 +159,22 @@ class SafetyReport:
         }
 
 
-def prepare(spark: SparkSession, source, dedup: bool = False) -> DataFrame:
+def prepare(spark: SparkSession, source, dedup: bool = False, source_format: str | None = None) -> DataFrame:
     """Pooled AE rows from any accepted input; optionally one row per record."""
-    df = ae_input(spark, source)
+    df = ae_input(spark, source, source_format)
     if dedup:
         df = df.dropDuplicates(["record_id"])
     return pool_placebo(df)
 
 
-def build_report(spark: SparkSession, source, dedup: bool = False, min_subjects: int = 2, reduced: DataFrame | None = None) -> SafetyReport:
+def build_report(
+    spark: SparkSession,
+    source,
+    dedup: bool = False,
+    min_subjects: int = 2,
+    reduced: DataFrame | None = None,
+    source_format: str | None = None,
+) -> SafetyReport:
     """Build the report; cohort codes and labels are validated first.
 
     ``source`` is a DataFrame, a Parquet path or a folder of CSV deliveries.
@@ -177,7 +184,7 @@ def build_report(spark: SparkSession, source, dedup: bool = False, min_subjects:
     the three summaries scan and shuffle the AE rows once and read the saved
     reduction afterwards, whether the tables are computed together or apart.
     """
-    pooled = prepare(spark, source, dedup)
+    pooled = prepare(spark, source, dedup, source_format)
     if reduced is None:
         reduced = save_reduction(spark, reduce_records(pooled))
     cohorts = collect_cohorts(reduced, validate=True)

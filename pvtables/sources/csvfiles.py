@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pvtables.functions.csvtext import field_value, has_unclosed_quote, header_names, split_fields
 from pvtables.functions.names import clean_name, dedupe_names
-from pvtables.operators.joins import join_small
+from pvtables.operators.joins import join_bounded, join_small
 from pvtables.sources.tables import REQUIRED_COLUMNS
 
 # Typed columns of a loaded CSV row; others keep their text.
@@ -47,7 +47,10 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = join_small(raw, offsets, ["_path", "_block"])
+    # A split is one file's share of one scan partition, so there are at most
+    # as many splits as partitions plus files: a bound known before any job.
+    bound = raw.rdd.getNumPartitions() + len(raw.inputFiles())
+    numbered = join_bounded(raw, offsets, ["_path", "_block"], bound)
     line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 

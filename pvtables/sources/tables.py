@@ -61,18 +61,20 @@ def require_columns(df: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> Da
     return df
 
 
-def ae_input(spark: SparkSession, source) -> DataFrame:
+def ae_input(spark: SparkSession, source, source_format: str | None = None) -> DataFrame:
     """Resolve a report's input: a DataFrame, a Parquet path or a CSV folder.
 
-    Anything else is a ``TypeError``.  A path whose files end in ``.csv`` (or a
-    folder holding such files) is read as delivered CSV files, each with its
-    own header; any other path is read as Parquet.
+    Anything else is a ``TypeError``.  ``source_format`` ("csv" or "parquet")
+    says how to read a path; without it a path ending in ``.csv``, or a local
+    folder holding such files, is read as delivered CSV files, each with its
+    own header, and any other path as Parquet.
     """
     if isinstance(source, DataFrame):
         return require_columns(source)
     if isinstance(source, (str, os.PathLike)):
         path = os.fspath(source)
-        if _is_csv_path(path):
+        is_csv = _is_csv_path(path) if source_format is None else source_format.lower() == "csv"
+        if is_csv:
             from pvtables.sources.csvfiles import read_csv_deliveries
 
             return require_columns(read_csv_deliveries(spark, path).records)
