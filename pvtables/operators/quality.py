@@ -47,7 +47,15 @@ def column_profile(df: DataFrame) -> DataFrame:
     stacked = nulls.unpivot(["n_rows"], [f"null_{i}" for i in range(len(cols))], "_slot", "n_null")
     names = F.create_map(*[F.lit(x) for i, c in enumerate(cols) for x in (f"null_{i}", c)])
     counts = stacked.select(names[F.col("_slot")].alias("column_name"), "n_rows", "n_null")
-    as_text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols])
+    # Values are compared as text; timestamps by their microsecond count, so
+    # that no two instants share a text in a local time zone.
+    timestamps = {f.name for f in df.schema.fields if f.dataType.typeName().startswith("timestamp")}
+    as_text = df.select(
+        *[
+            (F.unix_micros(F.col(f"`{c}`")) if c in timestamps else F.col(f"`{c}`")).cast("string").alias(c)
+            for c in cols
+        ]
+    )
     values = as_text.unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
     distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     return counts.join(distinct, "column_name", "left").select(

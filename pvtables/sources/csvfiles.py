@@ -112,7 +112,7 @@ def ingest_lines(lines: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> Cs
     ).select("file_name", F.col("_cols.clean_name").alias("_names"))
     layout = layout.join(schema.select("file_name", "n_columns", "ok"), "file_name")
 
-    data = lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     data = join_small(data.withColumn("_fields", split_fields("line")), layout, "file_name")
     reason = (
         F.when(has_unclosed_quote(F.col("_fields")), F.lit("unclosed_quote"))
@@ -136,7 +136,7 @@ def delivery_summary(delivery: CsvDelivery, delivered_at: DataFrame | None = Non
     lines = delivery.lines
     per_file = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if((F.col("line_no") > 1) & (F.trim(F.col("line")) == "")).alias("n_blank"),
+        F.count_if((F.col("line_no") > 1) & (F.col("line") == "")).alias("n_blank"),
         *([F.max("delivered_at").alias("delivered_at")] if "delivered_at" in lines.columns else []),
     )
     loaded = delivery.records.groupBy("file_name").agg(
