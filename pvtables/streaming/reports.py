@@ -128,16 +128,19 @@ def dedup_stream(stream: DataFrame, run: StreamRun, until_done: bool = True):
 def daily_intake_stream(stream: DataFrame, run: StreamRun, until_done: bool = True):
     """Rows, events and distinct subjects per UTC day of arrival and cohort.
 
-    The state is per (day, cohort, subject), so distinct subjects stay exact;
-    late rows simply update their day.
+    The state is per (arrival window, cohort, subject), so distinct subjects
+    stay exact.  There is no watermark: a late batch still updates its day,
+    which is what the intake report asks for, at the price of state that
+    keeps every day.
     """
     pooled = pool_placebo(stream)
-    state = pooled.groupBy(utc_date("received_at").alias("day"), "cohort", "subject_id").agg(
+    # One-day tumbling windows on arrival time; windows start at midnight UTC.
+    state = pooled.groupBy(F.window("received_at", "1 day").alias("_window"), "cohort", "subject_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_if(is_event()).alias("_events")
     )
 
     def publish(per_subject: DataFrame, batch_id: int) -> None:
-        per_subject.groupBy("day", "cohort").agg(
+        per_subject.withColumn("day", utc_date("_window.start")).groupBy("day", "cohort").agg(
             F.sum("_rows").cast("long").alias("n_rows"),
             F.sum("_events").cast("long").alias("n_events"),
             F.count(F.lit(1)).alias("n_subjects"),
