@@ -2,11 +2,12 @@
 
 The stream keeps one piece of state: the AE rows reduced to one row per
 (cohort, subject, term) with row counts and flags, the same reduction the
-batch report starts from.  After every micro-batch the summaries are
-recomputed from that state with the batch code and the result tables are
-overwritten.  Spark's checkpoint makes the state exactly-once, and because a
-batch's output depends only on the state after it, re-running a batch after
-a restart writes the same tables again instead of counting rows twice.
+batch report starts from.  Each micro-batch upserts the rows whose totals
+changed into a bucketed snapshot of that reduction, then recomputes the
+summaries from the snapshot with the batch code and overwrites the result
+tables.  Spark's checkpoint makes the state exactly-once, and because the
+changed rows carry totals rather than increments, re-running a batch after a
+restart writes the same tables again instead of counting rows twice.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,22 +83,64 @@ def start_query(writer, run: StreamRun, until_done: bool = True):
     return handle
 
 
-def summaries_stream(stream: DataFrame, run: StreamRun, names=tuple(SUMMARIES), until_done: bool = True):
+def merge_into_snapshot(spark: SparkSession, changed: DataFrame, path: str, key: list[str], buckets: int) -> list[int]:
+    """Upsert rows into a Parquet snapshot partitioned into hash buckets.
+
+    Only the buckets that ``changed`` touches are rewritten: their old rows,
+    minus the keys that changed, plus the changed rows.  ``changed`` carries
+    whole new values (not increments), so applying a batch twice leaves the
+    same snapshot.  Returns the touched buckets.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    changed = changed.withColumn("_bucket", bucket)
+    touched = [r[0] for r in changed.select("_bucket").distinct().collect()]
+    if not touched:
+        return []
+    try:
+        held = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
+    except AnalysisException:
+        held = None
+    if held is None:
+        rows = changed
+    else:
+        cond = [held[k].eqNullSafe(changed[k]) for k in key]
+        rows = held.join(changed, cond, "left_anti").unionByName(changed.select(*held.columns))
+    (
+        rows.repartition("_bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(path)
+    )
+    return touched
+
+
+# Hash buckets of the reduction snapshot kept by the summary stream.
+SNAPSHOT_BUCKETS = 64
+
+
+def summaries_stream(stream: DataFrame, run: StreamRun, names=tuple(SUMMARIES), until_done: bool = True, buckets: int = SNAPSHOT_BUCKETS):
     """Maintain the named summaries as tables under ``run``.
 
-    Each micro-batch sees the whole reduced state (complete output mode) and
-    overwrites every summary table with the summary of everything so far.
+    The reduction is a streaming aggregation in update mode: each micro-batch
+    hands over only the (cohort, subject, term) rows whose totals changed.
+    Those are upserted into a bucketed snapshot of the reduction, and the
+    summaries are recomputed from the snapshot and overwritten.
     """
     state = reduce_records(pool_placebo(stream))
-
-    def publish(reduced: DataFrame, batch_id: int) -> None:
-        reduced = reduced.persist()
-        cohorts = collect_cohorts(reduced, validate=False, placebo_from_code=True)
+    spark = stream.sparkSession
+    snapshot = run.table("reduced")
+    key = ["cohort", "cohort_label", "subject_id", "pt"]
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        if not merge_into_snapshot(spark, changed, snapshot, key, buckets):
+            return
+        reduced = spark.read.parquet(snapshot).drop("_bucket")
+        cohorts = collect_cohorts(reduced, validate=False)
         for name in names:
             SUMMARIES[name](reduced, cohorts).write.mode("overwrite").parquet(run.table(name))
-        reduced.unpersist()
 
-    return start_query(state.writeStream.outputMode("complete").foreachBatch(publish), run, until_done)
+    return start_query(state.writeStream.outputMode("update").foreachBatch(publish), run, until_done)
 
 
 def summary_from_stream(spark: SparkSession, path: str, name: str, run: StreamRun | None = None) -> DataFrame:
