@@ -24,12 +24,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_order",
 
     ``order`` should be a total order (end with a unique key); rows that tie on
     every key must be identical for the numbering to be reproducible.  The
-    partition count defaults to ``spark.sql.shuffle.partitions``; it is set
-    explicitly so that adaptive execution keeps the range partitions as they
-    are, and it bounds the broadcast table of offsets.
+    partition count defaults to the larger of ``spark.sql.shuffle.partitions``
+    and the input's partition count; it is set explicitly so that adaptive
+    execution keeps the range partitions as they are, and it bounds the
+    broadcast table of offsets.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many range partitions as the input has splits (at least the shuffle
+    # setting), so partitions stay the size of input splits as data grows.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # The tagged rows are written once to the shared checkpoint folder, so the
     # partition sizes and the rows they number come from the same saved data
