@@ -181,18 +181,24 @@ def build_report(
     Anything else raises ``TypeError``; a missing required column or an
     ambiguous cohort raises ``ValueError`` before any table is computed.
     The shared reduction is written once to the shared checkpoint folder, so
-    the three summaries scan and shuffle the AE rows once and read the saved
-    reduction afterwards, whether the tables are computed together or apart.
+    the AE rows are scanned and shuffled once for all summaries; the cohort
+    totals and each finished summary (small tables: items x cohorts) are
+    saved as well, so writing or stacking the tables later recomputes
+    nothing.
     """
     pooled = prepare(spark, source, dedup, source_format)
     if reduced is None:
-        reduced = save_reduction(spark, reduce_records(pooled))
+        reduced = save_table(spark, reduce_records(pooled), "reduced")
     cohorts = collect_cohorts(reduced, validate=True)
-    totals = cohort_totals(reduced, margin=False)
+    totals = save_table(spark, cohort_totals(reduced, margin=False), "cohort_totals")
     return SafetyReport(
-        overview=overview(reduced, cohorts),
-        subject_incidence=subject_incidence(reduced, cohorts, min_subjects=min_subjects, totals=totals),
-        event_frequency=event_frequency(reduced, cohorts, min_subjects=min_subjects, totals=totals),
+        overview=save_table(spark, overview(reduced, cohorts), "overview"),
+        subject_incidence=save_table(
+            spark, subject_incidence(reduced, cohorts, min_subjects=min_subjects, totals=totals), "subject_incidence"
+        ),
+        event_frequency=save_table(
+            spark, event_frequency(reduced, cohorts, min_subjects=min_subjects, totals=totals), "event_frequency"
+        ),
         listing=listing(pooled, cohorts),
         cohorts=cohorts,
         reduced=reduced,
@@ -267,13 +273,12 @@ def write_report(report: SafetyReport, out_dir: str, fmt: str = "parquet") -> di
     return paths
 
 
-def save_reduction(spark: SparkSession, reduced: DataFrame) -> DataFrame:
-    """Write the reduction under the shared checkpoint folder and read it back.
+def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
 
-    The saved table cuts the lineage: later tables read it instead of the AE
-    rows, and a lost executor only costs re-reading files, not recomputing
-    the shuffle.
+    The saved table cuts the lineage: later steps read it instead of
+    recomputing it, and a lost executor only costs re-reading files.
     """
-    path = work_dir(spark, "reduced")
-    reduced.write.parquet(path)
+    path = work_dir(spark, name)
+    df.write.parquet(path)
     return spark.read.parquet(path)
