@@ -71,3 +71,21 @@ def test_file_missing_a_column_is_not_loaded(spark):
     assert delivery.records.count() == 0 and delivery.quarantine.count() == 0
     check = delivery.schema.first()
     assert not check.ok and "randomisation_id" in check.missing_columns
+
+
+def test_folder_watch_loads_each_file_once(spark):
+    from pvtables.streaming.csvstream import csv_ingest_stream
+    from pvtables.streaming.reports import StreamRun
+
+    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = _write(staging)
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for name in files:
+        os.link(os.path.join(staging, name), os.path.join(inbox, name))
+        csv_ingest_stream(spark, inbox, run)
+    csv_ingest_stream(spark, inbox, run)
+    loaded = spark.read.parquet(run.table("records"))
+    assert loaded.count() == 700
+    assert loaded.select("file_name", "line_no").distinct().count() == 700
+    assert spark.read.parquet(run.table("quarantine")).count() == 2
