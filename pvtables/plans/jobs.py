@@ -21,6 +21,16 @@ from pvtables.sources.tables import ARMS_TABLE, CSV_LINES_TABLE, ae_input, read_
 # ---------------------------------------------------------------- the report
 
 
+def _pooled(spark: SparkSession, tables_dir: str):
+    """Pooled AE rows and their cohort dimension.
+
+    The dimension is collected from the pooled rows: a small map-side
+    combined aggregate, cheaper than forcing the full reduction first.
+    """
+    pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
+    return pooled, cohort_ops.collect_cohorts(pooled, validate=False)
+
+
 def _reduced(pooled: DataFrame, by=()) -> DataFrame:
     """The job's reduction to one row per cohort, subject and term."""
     return counts.reduce_records(pooled, by)
@@ -34,14 +44,14 @@ def subject_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per common term and cohort, subjects who reported it and their share."""
-    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
-    return rpt.subject_incidence(reduced, cohort_ops.collect_cohorts(reduced, validate=False))
+    pooled, cohorts = _pooled(spark, tables_dir)
+    return rpt.subject_incidence(_reduced(pooled), cohorts)
 
 
 def event_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per common term and cohort, events and their share of cohort events."""
-    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
-    return rpt.event_frequency(reduced, cohort_ops.collect_cohorts(reduced, validate=False))
+    pooled, cohorts = _pooled(spark, tables_dir)
+    return rpt.event_frequency(_reduced(pooled), cohorts)
 
 
 def event_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +73,8 @@ def safety_report_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _validated(spark: SparkSession, tables_dir: str):
     """Reduction and validated cohort dimension, for the report's layout."""
-    reduced = counts.reduce_records(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
-    return reduced, cohort_ops.collect_cohorts(reduced, validate=True)
+    pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
+    return counts.reduce_records(pooled), cohort_ops.collect_cohorts(pooled, validate=True)
 
 
 def overview_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,22 +158,22 @@ def overview_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incidence_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject incidence of common terms computed separately for each study."""
-    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)), ["study_code"])
-    return rpt.subject_incidence(reduced, cohort_ops.collect_cohorts(reduced, validate=False), ["study_code"])
+    pooled, cohorts = _pooled(spark, tables_dir)
+    return rpt.subject_incidence(_reduced(pooled, ["study_code"]), cohorts, ["study_code"])
 
 
 def event_frequency_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event frequency of common terms computed separately for each study."""
-    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)), ["study_code"])
-    return rpt.event_frequency(reduced, cohort_ops.collect_cohorts(reduced, validate=False), ["study_code"])
+    pooled, cohorts = _pooled(spark, tables_dir)
+    return rpt.event_frequency(_reduced(pooled, ["study_code"]), cohorts, ["study_code"])
 
 
 # ------------------------------------------------- incidence of flagged events
 
 
 def _flagged_incidence(spark: SparkSession, tables_dir: str, flag: str) -> DataFrame:
-    reduced = _reduced(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
-    cohorts = cohort_ops.collect_cohorts(reduced, validate=False)
+    pooled, cohorts = _pooled(spark, tables_dir)
+    reduced = _reduced(pooled)
     totals = counts.cohort_totals(reduced, margin=False)
     return rpt.term_incidence(reduced.where(F.col(flag)), totals, cohorts)
 
@@ -268,8 +278,8 @@ def incidence_clean_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_ae_records(spark, tables_dir)
     key = quality.term_key("pt")
     keyed = records.withColumn("pt", F.when(key != "", key))
-    reduced = _reduced(rpt.prepare(spark, keyed))
-    return rpt.subject_incidence(reduced, cohort_ops.collect_cohorts(reduced, validate=False))
+    pooled = rpt.prepare(spark, keyed)
+    return rpt.subject_incidence(_reduced(pooled), cohort_ops.collect_cohorts(pooled, validate=False))
 
 
 # ------------------------------------------------------------- exploration
@@ -393,8 +403,8 @@ def cohort_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def complete_term_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every common term against every cohort, absent counts filled with 0."""
-    reduced = counts.reduce_records(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
-    cohorts = cohort_ops.collect_cohorts(reduced, validate=False)
+    pooled, cohorts = _pooled(spark, tables_dir)
+    reduced = _reduced(pooled)
     common = counts.keep_common(counts.term_cohort_counts(reduced), reduced)
     subjects = complete_cohorts(common.select(F.col("pt").alias("item"), "cohort", F.col("n_subjects").alias("n")), cohorts.codes)
     events = complete_cohorts(common.select(F.col("pt").alias("item"), "cohort", F.col("n_events").alias("n")), cohorts.codes)
@@ -403,8 +413,8 @@ def complete_term_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_denominators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject-incidence cells with their cohort denominators, before the margin."""
-    reduced = counts.reduce_records(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
-    cohorts = cohort_ops.collect_cohorts(reduced, validate=False)
+    pooled, cohorts = _pooled(spark, tables_dir)
+    reduced = _reduced(pooled)
     common = counts.keep_common(counts.term_cohort_counts(reduced), reduced)
     cells = complete_cohorts(common.select(F.col("pt").alias("item"), "cohort", F.col("n_subjects").alias("n")), cohorts.codes)
     totals = counts.cohort_totals(reduced, margin=False)
@@ -413,8 +423,8 @@ def attach_denominators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reduced = counts.reduce_records(rpt.prepare(spark, read_ae_records(spark, tables_dir)))
-    cohorts = cohort_ops.collect_cohorts(reduced, validate=False)
+    pooled, cohorts = _pooled(spark, tables_dir)
+    reduced = _reduced(pooled)
     totals = counts.cohort_totals(reduced, margin=False)
     parts = [
         ("table_1", rpt.overview(reduced)),
