@@ -97,14 +97,20 @@ def daily_intake(pooled: DataFrame) -> DataFrame:
 
 def arm_coverage(records: DataFrame, arms: DataFrame) -> DataFrame:
     """Cohort codes of the AE data against the planned arms, before pooling."""
-    per_subject = records.groupBy("group_number", "subject_id").agg(
-        F.count_if(is_event()).alias("_events"), F.collect_set("group_label").alias("_labels")
+    per_subject = records.groupBy("group_number", "subject_id").agg(F.count_if(is_event()).alias("_events"))
+    counts = per_subject.groupBy("group_number").agg(
+        F.count(F.lit(1)).alias("subjects"), F.sum("_events").cast("long").alias("events")
     )
-    found = per_subject.groupBy("group_number").agg(
-        F.count(F.lit(1)).alias("subjects"),
-        F.sum("_events").cast("long").alias("events"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_labels")))).alias("labels_in_data"),
+    # Labels are gathered from distinct (code, label) pairs, so a code's list
+    # holds each label once however many rows carry it.
+    labels = (
+        records.select("group_number", "group_label")
+        .where(F.col("group_label").isNotNull())
+        .distinct()
+        .groupBy("group_number")
+        .agg(F.array_sort(F.collect_list("group_label")).alias("labels_in_data"))
     )
+    found = counts.join(labels, "group_number", "left")
     planned = arms.select("group_number", F.col("group_label").alias("planned_label"), F.lit(True).alias("planned"))
     both = found.join(planned, "group_number", "full")
     labels = F.coalesce(F.col("labels_in_data"), F.array().cast("array<string>"))
