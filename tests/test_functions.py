@@ -92,3 +92,16 @@ def test_split_fields(spark):
         assert r.open == open_quote, line
         if values is not None:
             assert r.values == values, line
+
+
+def test_rounding_on_random_large_counts(spark):
+    import random
+
+    rng = random.Random(7)
+    pairs = []
+    for _ in range(3000):
+        d = rng.randint(1, 2_000_000)
+        pairs.append((rng.randint(0, d), d))
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r.p for r in df.select(percent_tenth("n", "d").alias("p")).collect()]
+    assert got == [_nearest_tenth(n, d) for n, d in pairs]

@@ -71,3 +71,27 @@ def test_report_numbers_agree_across_tables(spark):
     for item in {k[0] for k in inc}:
         cohorts = [r.n for (i, c), r in inc.items() if i == item and c != "All"]
         assert sum(cohorts) == inc[(item, "All")].n
+
+
+def test_input_partitioning_does_not_change_results(spark):
+    from compare import canon
+
+    from pvtables.operators import cohorts as cohort_ops
+    from pvtables.operators import counts
+    from pvtables.plans import report as rpt
+    from pvtables.sources.tables import read_ae_records
+
+    records = read_ae_records(spark, data_dir("sf0.01"))
+    results = []
+    for df in (records, records.repartition(13, "pt"), records.repartition(3)):
+        pooled = rpt.prepare(spark, df)
+        cohorts = cohort_ops.collect_cohorts(pooled, validate=False)
+        reduced = counts.reduce_records(pooled)
+        results.append(
+            (
+                canon(rpt.overview(reduced).collect()),
+                canon(rpt.subject_incidence(reduced, cohorts).collect()),
+                canon(rpt.listing(pooled, cohorts).collect()),
+            )
+        )
+    assert results[0] == results[1] == results[2]
