@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -191,18 +192,22 @@ def build_report(
         reduced = save_table(spark, reduce_records(pooled), "reduced")
     cohorts = collect_cohorts(reduced, validate=True)
     totals = save_table(spark, cohort_totals(reduced, margin=False), "cohort_totals")
-    return SafetyReport(
-        overview=save_table(spark, overview(reduced, cohorts), "overview"),
-        subject_incidence=save_table(
+    # The four tables are independent Spark jobs; submitting them from
+    # separate threads lets their small stages share the cluster.
+    steps = {
+        "overview": lambda: save_table(spark, overview(reduced, cohorts), "overview"),
+        "subject_incidence": lambda: save_table(
             spark, subject_incidence(reduced, cohorts, min_subjects=min_subjects, totals=totals), "subject_incidence"
         ),
-        event_frequency=save_table(
+        "event_frequency": lambda: save_table(
             spark, event_frequency(reduced, cohorts, min_subjects=min_subjects, totals=totals), "event_frequency"
         ),
-        listing=listing(pooled, cohorts),
-        cohorts=cohorts,
-        reduced=reduced,
-    )
+        "listing": lambda: listing(pooled, cohorts),
+    }
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        tables = {name: f.result() for name, f in futures.items()}
+    return SafetyReport(**tables, cohorts=cohorts, reduced=reduced)
 
 
 def summary_cells(summary: DataFrame) -> DataFrame:
