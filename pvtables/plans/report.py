@@ -4,7 +4,9 @@
 cohort x subject x term) and derives the three summaries and the listing from
 it.  The reduction is saved once to the shared checkpoint folder, so however
 many of the tables are computed, in one action or several, the AE rows are
-scanned and shuffled once for the summaries.
+scanned and shuffled once for the summaries.  The cohort totals and each
+finished summary are saved too (they are small), and the summaries and the
+listing run as concurrent Spark jobs.
 """
 
 from __future__ import annotations
@@ -161,10 +163,15 @@ class SafetyReport:
 
 
 def prepare(spark: SparkSession, source, dedup: bool = False, source_format: str | None = None) -> DataFrame:
-    """Pooled AE rows from any accepted input; optionally one row per record."""
+    """Pooled AE rows from any accepted input.
+
+    With ``dedup`` the input is first cut to one row per record_id and that
+    deduplicated table is written to the shared checkpoint folder, so the
+    summaries and the listing read it instead of de-duplicating twice.
+    """
     df = ae_input(spark, source, source_format)
     if dedup:
-        df = df.dropDuplicates(["record_id"])
+        df = save_table(spark, df.dropDuplicates(["record_id"]), "dedup_records")
     return pool_placebo(df)
 
 
