@@ -133,7 +133,14 @@ def summaries_stream(stream: DataFrame, run: StreamRun, names=tuple(SUMMARIES),
     key = ["cohort", "cohort_label", "subject_id", "pt"]
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        if not merge_into_snapshot(spark, changed, snapshot, key, buckets):
+        # The batch is read twice (touched buckets, then rows); keep it for
+        # the length of this batch only.
+        changed = changed.persist()
+        try:
+            touched = merge_into_snapshot(spark, changed, snapshot, key, buckets)
+        finally:
+            changed.unpersist()
+        if not touched:
             return
         reduced = spark.read.parquet(snapshot).drop("_bucket")
         cohorts = collect_cohorts(reduced, validate=False)
