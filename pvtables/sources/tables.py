@@ -9,6 +9,7 @@ path: a Parquet table, or a folder of delivered CSV files (see
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,7 +71,7 @@ def ae_input(spark: SparkSession, source, source_format: str | None = None) -> D
     own header, and any other path as Parquet.
     """
     if isinstance(source, DataFrame):
-        return require_columns(source)
+        return require_columns(_snake_case_columns(source))
     if isinstance(source, (str, os.PathLike)):
         path = os.fspath(source)
         is_csv = _is_csv_path(path) if source_format is None else source_format.lower() == "csv"
@@ -84,6 +85,21 @@ def ae_input(spark: SparkSession, source, source_format: str | None = None) -> D
     )
 
 
+SNAKE_CASE = re.compile(r"^[a-z][a-z0-9]*(_[a-z0-9]+)*$")
+
+
+def _snake_case_columns(df: DataFrame) -> DataFrame:
+    """Normalise column names to snake case, as for delivered files.
+
+    Tables whose names are already snake case are returned as they are.
+    """
+    if all(SNAKE_CASE.match(c) for c in df.columns) and len(set(df.columns)) == len(df.columns):
+        return df
+    from pvtables.functions.names import clean_column_names
+
+    return clean_column_names(df)
+
+
 def _is_csv_path(path: str) -> bool:
     if path.lower().endswith(".csv"):
         return True

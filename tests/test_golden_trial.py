@@ -170,3 +170,12 @@ def test_null_subject_counts_as_one_subject(spark, trial_folder):
     mid = {r.item: r.n for r in rep.subject_incidence.where(F.col("cohort") == "2").collect()}
     assert mid["Number of subjects"] == 3
     assert "Rash" in mid
+
+
+def test_dataframe_with_delivered_headers_is_normalised(spark, report, trial_folder):
+    from pvtables.sources.csvfiles import read_csv_deliveries
+
+    records = read_csv_deliveries(spark, trial_folder).records.drop("file_name", "line_no")
+    spelled = records.toDF(*[("Subject ID" if c == "subject_id" else "startDate" if c == "start_date" else c.upper()) for c in records.columns])
+    again = build_report(spark, spelled)
+    assert sorted(again.overview.collect()) == sorted(report.overview.collect())
