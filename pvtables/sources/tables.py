@@ -79,7 +79,7 @@ def ae_input(spark: SparkSession, source, source_format: str | None = None) -> D
             from pvtables.sources.csvfiles import read_csv_deliveries
 
             return require_columns(read_csv_deliveries(spark, path).records)
-        return require_columns(spark.read.parquet(path))
+        return require_columns(_snake_case_columns(spark.read.parquet(path)))
     raise TypeError(
         f"AE input must be a DataFrame or a path to AE data, not {type(source).__name__}"
     )
