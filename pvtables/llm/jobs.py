@@ -8,17 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvtables.llm.dialogues import rotate_perspectives
+from pvtables.llm.languages import fit_languages, identify_languages
 from pvtables.llm.leaks import find_leaks
 from pvtables.llm.near_vectors import link_vectors
+from pvtables.llm.quality import fit_quality, score_quality
 from pvtables.llm.repeated_passages import remove_repeated
+from pvtables.llm.samples import balanced_sample
 from pvtables.llm.secrets import scan_versions
 from pvtables.llm.simhash import near_duplicates
+from pvtables.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pvtables.llm.tree_bpe import encode_documents
 from pvtables.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 # Kinds of secrets that are counted on their own, in order of rank.
 BASE_SECRETS = ("assign", "access", "hex")
+# Labelled texts of each class that a classifier learns from.
+TEXTS_PER_LABEL = 2000
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
 
 
 def tokenizer_file() -> str:
@@ -79,3 +87,47 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation written out once for each participant."""
     return rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def fold(n_folds: int) -> Column:
+    """A document's fold, from 0 to ``n_folds`` - 1, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def _labelled_texts(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """A balanced sample of labelled texts, without fold 0 of 5, which is held out."""
+    labels = read_table(spark, tables_dir, "labels").where(fold(5) != 0).select("doc_id", label)
+    sample = balanced_sample(labels, label, "doc_id", TEXTS_PER_LABEL)
+    # At most about 2,000 rows of each label, so the broadcast is small.
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality."""
+    model = fit_quality(_labelled_texts(spark, tables_dir, "quality"))
+    return _judged(score_quality(read_table(spark, tables_dir, "documents"), model), GOOD_FROM)
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    """A model learnt from the labelled documents."""
+    return fit_toxicity(_labelled_texts(spark, tables_dir, "toxic"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    return _judged(score_toxicity(read_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir)), TOXIC_FROM)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learnt from the others; fold 2 of 4 is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = identify_languages(docs, fit_languages(docs.where(fold(4) != 2)))
+    return found.select(
+        "doc_id", (fold(4) == 2).alias("held_out"), F.col("nearest").alias("lang_pred"), "score", (F.col("language") != F.col("nearest")).alias("rejected")
+    )
