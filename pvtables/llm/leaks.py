@@ -27,16 +27,22 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(plain, r"\s+"), ""), lambda word: F.xxhash64(word))
 
 
-def _seeds(table: DataFrame, *kept: str) -> DataFrame:
-    """One row per span and mask of ``words``, with the hash of the words that the mask compares."""
-    places = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
-    at = table.select(*kept, "words", F.explode(places).alias("at"))
-    at = at.select(*kept, "words", "at", F.explode(F.array(*map(F.lit, range(len(MASKS))))).alias("mask"))
-    seed = F.lit(0).cast("long")
-    for i, mask in enumerate(MASKS):
-        compared = [F.get("words", F.col("at") + offset) for offset, bit in enumerate(mask) if bit == "1"]
-        seed = F.when(F.col("mask") == i, F.xxhash64(F.lit(i), *compared)).otherwise(seed)
-    return at.select(*kept, "words", "at", seed.alias("seed"))
+def _using(value: Column, result) -> Column:
+    """``result`` of a value that is computed once, however often the result refers to it."""
+    return F.get(F.transform(F.array(value), result), 0)
+
+
+def _seeds(table: DataFrame, words: Column, *kept: str) -> DataFrame:
+    """One row per span and mask of ``words``: where it is, and a hash of the words that the mask compares."""
+    def seeds(words: Column) -> Column:
+        places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
+        compared = [[i for i, bit in enumerate(mask) if bit == "1"] for mask in MASKS]
+        return F.transform(
+            places, lambda at: F.array(*(F.xxhash64(F.lit(n), *(F.get(words, at + i) for i in c)) for n, c in enumerate(compared)))
+        )
+
+    found = table.select(*kept, F.posexplode(_using(words, seeds)).alias("at", "seeds"))
+    return found.select(*kept, "at", F.explode("seeds").alias("seed"))
 
 
 def find_leaks(
@@ -72,7 +78,7 @@ def find_leaks(
     )
     total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
     n_blocks = max(1, ceil(total / block_words))
-    texts = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = None
     for block in range(n_blocks):
         part = items.where(F.pmod(F.xxhash64("item", "item_words"), F.lit(n_blocks)) == block)
@@ -88,23 +94,29 @@ def find_leaks(
 
 
 def _hits(texts: DataFrame, items: DataFrame, window_words: int, min_equal: float) -> DataFrame:
-    wanted = _seeds(items.withColumnRenamed("item_words", "words"), "item").select(
-        "item", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "seed"
-    )
-    hits = _seeds(texts, "id").join(F.broadcast(wanted), "seed")
-    aligned = hits.select("id", "item", "item_at", (F.col("at") - F.col("item_at")).alias("start"), "words", "item_words")
-    # Word by word: 1 where the document has the item's word in the same place.
-    equal = F.transform(
-        F.col("item_words"),
-        lambda word, i: F.when((F.col("start") + i >= 0) & (F.get("words", F.greatest(F.lit(0), F.col("start") + i)) == word), 1).otherwise(0),
+    """Verified places of items in documents; ``texts`` has ``id`` and ``text``."""
+    wanted = _seeds(items, F.col("item_words"), "item").select("item", F.col("at").alias("item_at"), "seed")
+    hits = _seeds(texts, word_hashes(F.col("text")), "id").join(F.broadcast(wanted), "seed")
+    places = hits.select(F.col("id").alias("hit_id"), "item", (F.col("at") - F.col("item_at")).alias("start")).distinct()
+    # Only documents with hits are split into words again.
+    aligned = texts.join(places, F.col("id").eqNullSafe(F.col("hit_id"))).join(
+        F.broadcast(items.withColumnRenamed("item", "own_item")), F.col("item").eqNullSafe(F.col("own_item"))
     )
-    compared = aligned.select("id", "item", "item_at", "start", equal.alias("equal"))
-    width = F.least(F.lit(window_words), F.size("equal"))
-    # Windows that hold the hit, or as much of it as they have room for.
-    first = F.greatest(F.lit(0), F.least(F.col("item_at"), F.col("item_at") + SPAN - width))
-    last = F.greatest(first, F.least(F.col("item_at"), F.size("equal") - width))
-    holds = F.exists(F.sequence(first, last), lambda p: _total(F.slice("equal", p + 1, width)) >= width * F.lit(min_equal))
-    return compared.where(holds).select("id", "item", "start", _total(F.col("equal")).alias("equal_words"))
+
+    def equal(words: Column) -> Column:
+        """Word by word: 1 where the document has the item's word in the same place."""
+        place = lambda i: F.col("start") + i
+        same = lambda word, i: (place(i) >= 0) & (F.get(words, F.greatest(F.lit(0), place(i))) == word)
+        return F.transform("item_words", lambda word, i: F.when(same(word, i), 1).otherwise(0))
+
+    def judge(equal: Column) -> Column:
+        width = F.least(F.lit(window_words), F.size(equal))
+        windows = F.sequence(F.lit(1), F.size(equal) - width + 1)
+        holds = F.exists(windows, lambda first: _total(F.slice(equal, first, width)) >= width * F.lit(min_equal))
+        return F.when(holds, _total(equal))
+
+    judged = aligned.select("id", "item", "start", _using(_using(word_hashes(F.col("text")), equal), judge).alias("equal_words"))
+    return judged.where("equal_words IS NOT NULL")
 
 
 def _total(ones: Column) -> Column:
