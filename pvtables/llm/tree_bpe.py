@@ -31,8 +31,11 @@ FIRST_WINDOW_CHARS = 64
 MARGIN_CHARS = 16
 # Longer words are joined token by token instead of as a whole.
 MAX_WORD_CHARS = 256
-# About 200 MB in each Python worker.
-MAX_CACHED_WORDS = 1_000_000
+# Twice as many are kept at most: about 160 MB in each Python worker.
+MAX_CACHED_WORDS = 400_000
+# The tokenizer's own results take much more room than the ids, so few are held at a time.
+WORDS_AT_A_TIME = 5_000
+SLICE_BYTES = 2 << 20
 WORD = re.compile(r"[^ \t\n\r]+")
 
 
@@ -50,11 +53,13 @@ class TreeEncoder:
         self.tokenizer.no_padding()
         self.leaf_chars = leaf_chars
         self.words: dict[str, bytes] = {}
+        # Words seen before; those that occur again move back to the others.
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         if len(self.words) > MAX_CACHED_WORDS:
-            self.words.clear()
+            self.words, self.older = {}, self.words
         cuts = [self._cuts(len(text)) for text in texts]
         found = [[WORD.findall(text, lo, hi) for lo, hi in zip(c, c[1:])] for text, c in zip(texts, cuts)]
         self._learn({w for leaves in found for words in leaves for w in words})
@@ -78,8 +83,12 @@ class TreeEncoder:
 
     def _learn(self, words: set[str]) -> None:
         new = [w for w in words if len(w) <= MAX_WORD_CHARS and w not in self.words]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, np.int32).tobytes()
+        self.words.update((w, self.older[w]) for w in new if w in self.older)
+        new = [w for w in new if w not in self.words]
+        for lo in range(0, len(new), WORDS_AT_A_TIME):
+            part = new[lo : lo + WORDS_AT_A_TIME]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.words[word] = np.array(found.ids, np.int32).tobytes()
 
     def _encode(self, text: str, lo: int, hi: int, words: list[str]) -> tuple[list[int], list[bytes]]:
         """Positions and units of one piece, whose words are given."""
@@ -143,7 +152,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def encode(batches):
         encoder = worker_encoder(definition)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             ids = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             decoded = encoder.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays(
