@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: optional spaces, then either a quoted field that ends at a comma
-# or at the end of the line, or any run of characters other than a comma.
-FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*(?=,|$)|[^,]*)'
-CLOSED_QUOTED = r'^\s*"(?:[^"]|"")*"\s*$'
+# One field after its comma: either a quoted field that ends at the next comma or
+# at the end of the line, or any run of characters other than a comma.  Runs are
+# possessive, so that a long field needs no stack.
+FIELD_PATTERN = r',(\s*"(?:[^"]++|"")*+"\s*(?=,|$)|[^,]*)'
+CLOSED_QUOTED = r'^\s*"(?:[^"]++|"")*+"\s*$'
 
 # Field text read as missing after trimming.
 MISSING_TEXT = "NA"
@@ -26,7 +27,8 @@ MISSING_TEXT = "NA"
 def split_fields(line: Column | str) -> Column:
     """Raw fields of a line, quotes still in place."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    # With a comma in front, the first field is found like any other, empty or not.
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def has_unclosed_quote(fields: Column) -> Column:

@@ -68,11 +68,13 @@ def subject_flags(reduced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def add_all_margin(df: DataFrame, by: Sequence[str], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Append the 'All' cohort: per ``by`` and ``keys``, the sum of the cohorts.
 
-    Sums, not distinct counts: a subject in two cohorts counts twice.
+    Sums, not distinct counts: a subject in two cohorts counts twice.  Every row
+    is given to its own cohort and to 'All', so ``df`` is computed once.
     """
-    margin = df.groupBy(*by, *keys).agg(*[F.sum(m).alias(m) for m in measures])
-    margin = margin.withColumns({"cohort": F.lit(ALL_COHORT), "cohort_label": F.lit(ALL_COHORT)})
-    return df.unionByName(margin.select(*df.columns))
+    own = F.struct("cohort", "cohort_label")
+    every = F.struct(F.lit(ALL_COHORT).alias("cohort"), F.lit(ALL_COHORT).alias("cohort_label"))
+    rows = df.select(*by, *keys, *measures, F.inline(F.array(own, every)))
+    return rows.groupBy(*by, *keys, *COHORT_KEYS).agg(*[F.sum(m).alias(m) for m in measures]).select(*df.columns)
 
 
 def flag_counts(flags: DataFrame, by: Sequence[str] = (), margin: bool = True) -> DataFrame:

@@ -21,19 +21,15 @@ from pvtables.sources.tables import ARMS_TABLE, CSV_LINES_TABLE, ae_input, read_
 # ---------------------------------------------------------------- the report
 
 
-def _pooled(spark: SparkSession, tables_dir: str):
-    """Pooled AE rows and their cohort dimension.
+def _reduction(spark: SparkSession, tables_dir: str, by=()):
+    """One row per cohort, subject and term, saved once, and the cohorts found in it.
 
-    The dimension is collected from the pooled rows: a small map-side
-    combined aggregate, cheaper than forcing the full reduction first.
+    Totals, term counts and cohorts all come from the saved table, so a job
+    reads the AE rows once.
     """
     pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
-    return pooled, cohort_ops.collect_cohorts(pooled, validate=False)
-
-
-def _reduced(pooled: DataFrame, by=()) -> DataFrame:
-    """The job's reduction to one row per cohort, subject and term."""
-    return counts.reduce_records(pooled, by)
+    reduced = rpt.save_table(spark, counts.reduce_records(pooled, by), "reduced")
+    return reduced, cohort_ops.collect_cohorts(reduced, validate=False)
 
 
 def subject_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,14 +40,14 @@ def subject_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per common term and cohort, subjects who reported it and their share."""
-    pooled, cohorts = _pooled(spark, tables_dir)
-    return rpt.subject_incidence(_reduced(pooled), cohorts)
+    reduced, cohorts = _reduction(spark, tables_dir)
+    return rpt.subject_incidence(reduced, cohorts)
 
 
 def event_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per common term and cohort, events and their share of cohort events."""
-    pooled, cohorts = _pooled(spark, tables_dir)
-    return rpt.event_frequency(_reduced(pooled), cohorts)
+    reduced, cohorts = _reduction(spark, tables_dir)
+    return rpt.event_frequency(reduced, cohorts)
 
 
 def event_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,22 +154,21 @@ def overview_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incidence_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject incidence of common terms computed separately for each study."""
-    pooled, cohorts = _pooled(spark, tables_dir)
-    return rpt.subject_incidence(_reduced(pooled, ["study_code"]), cohorts, ["study_code"])
+    reduced, cohorts = _reduction(spark, tables_dir, ["study_code"])
+    return rpt.subject_incidence(reduced, cohorts, ["study_code"])
 
 
 def event_frequency_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event frequency of common terms computed separately for each study."""
-    pooled, cohorts = _pooled(spark, tables_dir)
-    return rpt.event_frequency(_reduced(pooled, ["study_code"]), cohorts, ["study_code"])
+    reduced, cohorts = _reduction(spark, tables_dir, ["study_code"])
+    return rpt.event_frequency(reduced, cohorts, ["study_code"])
 
 
 # ------------------------------------------------- incidence of flagged events
 
 
 def _flagged_incidence(spark: SparkSession, tables_dir: str, flag: str) -> DataFrame:
-    pooled, cohorts = _pooled(spark, tables_dir)
-    reduced = _reduced(pooled)
+    reduced, cohorts = _reduction(spark, tables_dir)
     totals = counts.cohort_totals(reduced, margin=False)
     return rpt.term_incidence(reduced.where(F.col(flag)), totals, cohorts)
 
@@ -279,7 +274,8 @@ def incidence_clean_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = quality.term_key("pt")
     keyed = records.withColumn("pt", F.when(key != "", key))
     pooled = rpt.prepare(spark, keyed)
-    return rpt.subject_incidence(_reduced(pooled), cohort_ops.collect_cohorts(pooled, validate=False))
+    reduced = rpt.save_table(spark, counts.reduce_records(pooled), "reduced")
+    return rpt.subject_incidence(reduced, cohort_ops.collect_cohorts(reduced, validate=False))
 
 
 # ------------------------------------------------------------- exploration
@@ -403,8 +399,7 @@ def cohort_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def complete_term_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every common term against every cohort, absent counts filled with 0."""
-    pooled, cohorts = _pooled(spark, tables_dir)
-    reduced = _reduced(pooled)
+    reduced, cohorts = _reduction(spark, tables_dir)
     common = counts.keep_common(counts.term_cohort_counts(reduced), reduced)
     subjects = complete_cohorts(common.select(F.col("pt").alias("item"), "cohort", F.col("n_subjects").alias("n")), cohorts.codes)
     events = complete_cohorts(common.select(F.col("pt").alias("item"), "cohort", F.col("n_events").alias("n")), cohorts.codes)
@@ -413,8 +408,7 @@ def complete_term_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_denominators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject-incidence cells with their cohort denominators, before the margin."""
-    pooled, cohorts = _pooled(spark, tables_dir)
-    reduced = _reduced(pooled)
+    reduced, cohorts = _reduction(spark, tables_dir)
     common = counts.keep_common(counts.term_cohort_counts(reduced), reduced)
     cells = complete_cohorts(common.select(F.col("pt").alias("item"), "cohort", F.col("n_subjects").alias("n")), cohorts.codes)
     totals = counts.cohort_totals(reduced, margin=False)
@@ -423,8 +417,7 @@ def attach_denominators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pooled, cohorts = _pooled(spark, tables_dir)
-    reduced = _reduced(pooled)
+    reduced, cohorts = _reduction(spark, tables_dir)
     totals = counts.cohort_totals(reduced, margin=False)
     parts = [
         ("table_1", rpt.overview(reduced)),

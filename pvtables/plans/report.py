@@ -138,7 +138,11 @@ def listing(pooled: DataFrame, cohorts: Cohorts, where=None, columns: Sequence[s
     if where is not None:
         events = events.where(where)
     events = events.withColumn("group", F.col("cohort_label"))
-    numbered = number_rows(events, listing_order(cohorts.pooled_placebo, listing_tiebreak(events)))
+    tiebreak = listing_tiebreak(events)
+    # Only listed and ordering columns are shuffled and saved, not long texts.
+    needed = dict.fromkeys([*columns, "cohort", "randomisation_id", "start_date", *tiebreak])
+    events = events.select(*[c for c in needed if c in events.columns])
+    numbered = number_rows(events, listing_order(cohorts.pooled_placebo, tiebreak))
     return numbered.select(*[c for c in columns if c in numbered.columns])
 
 
@@ -198,6 +202,9 @@ def build_report(
     if reduced is None:
         reduced = save_table(spark, reduce_records(pooled), "reduced")
     cohorts = collect_cohorts(reduced, validate=True)
+    clash = reduced.where(F.col("pt").isin(SUBJECTS_ITEM, EVENTS_ITEM)).select("pt").first()
+    if clash:
+        raise ValueError(f"preferred term {clash.pt!r} is the name of a denominator row")
     totals = save_table(spark, cohort_totals(reduced, margin=False), "cohort_totals")
     # The four tables are independent Spark jobs; submitting them from
     # separate threads lets their small stages share the cluster.

@@ -78,7 +78,12 @@ def ae_input(spark: SparkSession, source, source_format: str | None = None) -> D
         if is_csv:
             from pvtables.sources.csvfiles import read_csv_deliveries
 
-            return require_columns(read_csv_deliveries(spark, path).records)
+            delivery = read_csv_deliveries(spark, path)
+            unusable = delivery.schema.where("NOT ok").orderBy("file_name").collect()
+            if unusable:
+                named = "; ".join(f"{r.file_name} lacks {', '.join(r.missing_columns)}" for r in unusable)
+                raise ValueError(f"delivered files lack required column(s): {named}")
+            return require_columns(delivery.records)
         return require_columns(_snake_case_columns(spark.read.parquet(path)))
     raise TypeError(
         f"AE input must be a DataFrame or a path to AE data, not {type(source).__name__}"

@@ -6,12 +6,14 @@ Each micro-batch loads its files with the batch CSV reader and writes typed
 rows and quarantined lines into tables partitioned by file, replacing a
 file's partition whole.  Spark's source log hands every file to exactly one
 committed batch, and a batch re-run after a failure rewrites the same
-partitions, so no file is ever loaded twice.
+partitions, so no file is ever loaded twice.  Files that lack a required column
+are listed with the missing columns in the table ``unusable_files``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pvtables.sources.csvfiles import read_csv_deliveries, write_delivery
 from pvtables.streaming.reports import StreamRun, start_query
@@ -39,5 +41,9 @@ def csv_ingest_stream(spark: SparkSession, folder: str, run: StreamRun, until_do
         if paths:
             delivery = read_csv_deliveries(spark, paths)
             write_delivery(delivery, run.table("records"), run.table("quarantine"))
+            unusable = delivery.schema.where("NOT ok").withColumn("batch", F.lit(batch_id))
+            unusable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+                run.table("unusable_files")
+            )
 
     return start_query(files.writeStream.foreachBatch(load), run, until_done)

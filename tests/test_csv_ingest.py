@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from pvtables.functions.csvtext import has_unclosed_quote, split_fields
 from pvtables.sources.csvfiles import ingest_lines, number_lines, read_csv_deliveries
-from pvtables.sources.tables import REQUIRED_COLUMNS
+from pvtables.sources.tables import REQUIRED_COLUMNS, ae_input
 
 # Two made-up deliveries with different header spellings and column orders.
 HEADER_A = ",".join(REQUIRED_COLUMNS)
@@ -89,3 +91,43 @@ def test_folder_watch_loads_each_file_once(spark):
     assert loaded.count() == 700
     assert loaded.select("file_name", "line_no").distinct().count() == 700
     assert spark.read.parquet(run.table("quarantine")).count() == 2
+
+
+def test_fields_are_split_at_every_comma_outside_quotes(spark):
+    long_text = "x" * 100_000
+    lines = [",b,c", ",b,c,d", f'a,"{long_text}",c', '"a, ""b""",c', 'a,"open', "a,b,", ""]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    fields = df.select("i", split_fields("line").alias("f")).withColumn("open", has_unclosed_quote(F.col("f")))
+    got = {r.i: (list(r.f), r.open) for r in fields.collect()}
+    assert got == {
+        0: (["", "b", "c"], False),
+        1: (["", "b", "c", "d"], False),
+        2: (["a", f'"{long_text}"', "c"], False),
+        3: (['"a, ""b"""', "c"], False),
+        4: (["a", '"open'], True),
+        5: (["a", "b", ""], False),
+        6: ([""], False),
+    }
+
+
+def test_report_names_a_file_without_a_required_column(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder)
+    with open(os.path.join(folder, "short.csv"), "w", encoding="utf-8") as fh:
+        fh.write(HEADER_A.replace(",pt,", ",") + "\n")
+    with pytest.raises(ValueError, match="short.csv lacks pt"):
+        ae_input(spark, folder)
+
+
+def test_folder_watch_lists_unusable_files(spark):
+    from pvtables.streaming.csvstream import csv_ingest_stream
+    from pvtables.streaming.reports import StreamRun
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder)
+    with open(os.path.join(folder, "short.csv"), "w", encoding="utf-8") as fh:
+        fh.write(HEADER_A.replace(",pt,", ",") + "\n")
+    run = StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    csv_ingest_stream(spark, folder, run)
+    (row,) = spark.read.parquet(run.table("unusable_files")).collect()
+    assert (row.file_name, row.missing_columns) == ("short.csv", ["pt"])

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
 from pyspark.sql import functions as F
 
 from pvtables.plans import jobs
+from table_folders import data_dir
 
 
 def test_grid_is_complete_and_zero_filled(spark):

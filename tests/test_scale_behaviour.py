@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+import pytest
 from pyspark.sql import functions as F
 
 from pvtables.operators.ordering import number_rows
 from pvtables.plans import jobs
+from table_folders import data_dir
 
 
 def test_number_rows_matches_a_sorted_enumeration(spark):
@@ -95,3 +96,25 @@ def test_input_partitioning_does_not_change_results(spark):
             )
         )
     assert results[0] == results[1] == results[2]
+
+
+def test_summaries_read_the_ae_table_once(spark):
+    folder = data_dir("sf0.001")
+    for job, scans in ((jobs.cohort_totals, 1), (jobs.flag_counts, 1), (jobs.subject_incidence, 0), (jobs.event_frequency, 0), (jobs.format_cells, 0)):
+        # Those with no scan left read the reduction that they saved, which took one.
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ae_records.parquet") == scans, job.__name__
+
+
+def test_listing_saves_no_long_texts(spark):
+    listed = jobs.event_listing(spark, data_dir("sf0.001"))
+    assert "verbatim_term" not in listed._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_term_named_like_a_denominator_row_is_refused(spark):
+    from pvtables.plans.report import build_report
+    from pvtables.sources.tables import read_ae_records
+
+    records = read_ae_records(spark, data_dir("sf0.001")).limit(50).withColumn("pt", F.lit("Number of subjects"))
+    with pytest.raises(ValueError, match="Number of subjects"):
+        build_report(spark, records)

@@ -6,13 +6,13 @@ import os
 import tempfile
 
 from compare import canon
-from conftest import data_dir
 from pyspark.sql import functions as F
 
 from pvtables.plans import jobs
 from pvtables.sources.tables import read_ae_records
 from pvtables.streaming import merge
 from pvtables.streaming import reports as st
+from table_folders import data_dir
 
 
 def _split_into_files(spark, parts: int) -> tuple[str, list[str]]:
