@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
+from array import array
 from bisect import bisect_left
 from functools import lru_cache
 from pathlib import Path
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 
 from pvtables.llm.batches import text_slices
 
-LEAF_CHARS = 4096
+LEAF_CHARS = 32_768
 FIRST_WINDOW_CHARS = 64
 # Tokens so near to the start of a piece may differ from those of the whole
 # text: the piece can begin inside a contraction or a special token.
@@ -88,7 +89,7 @@ class TreeEncoder:
         for lo in range(0, len(new), WORDS_AT_A_TIME):
             part = new[lo : lo + WORDS_AT_A_TIME]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.words[word] = np.array(found.ids, np.int32).tobytes()
+                self.words[word] = array("i", found.ids).tobytes()
 
     def _encode(self, text: str, lo: int, hi: int, words: list[str]) -> tuple[list[int], list[bytes]]:
         """Positions and units of one piece, whose words are given."""
