@@ -14,11 +14,12 @@ import re
 import sys
 from array import array
 from bisect import bisect_left
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -66,6 +67,21 @@ class TreeEncoder:
         self._learn({w for leaves in found for words in leaves for w in words})
         return [np.frombuffer(b"".join(self._units(*each)), np.int32) for each in zip(texts, cuts, found)]
 
+    def decode(self, ids: list[np.ndarray]) -> pa.Array:
+        """The text that each document's token ids stand for."""
+        if self.tokenizer.decoder is not None:
+            return pa.array(self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False), pa.string())
+        # Without a decoder of its own, a tokenizer puts a space between tokens.
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        tokens = self.vocabulary.take(pa.array(np.concatenate(ids)))
+        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), " ")
+
+    @cached_property
+    def vocabulary(self) -> pa.Array:
+        """The token of every id."""
+        known = self.tokenizer.get_vocab(with_added_tokens=True)
+        return pa.array(map(self.tokenizer.id_to_token, range(max(known.values()) + 1)), pa.string())
+
     def _cuts(self, length: int) -> list[int]:
         """Bounds of the leaves: halves of halves, all at the same depth."""
         cuts = [0, length]
@@ -155,9 +171,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
         encoder = worker_encoder(definition)
         for batch in text_slices(batches, "text", SLICE_BYTES):
             ids = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
-            decoded = encoder.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
+                [batch.column("id"), pa.array(ids, pa.list_(pa.int32())), encoder.decode(ids)],
                 names=["id", "token_ids", "decoded"],
             )
 
