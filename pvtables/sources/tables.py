@@ -36,6 +36,8 @@ REQUIRED_COLUMNS = [
 AE_TABLE = "ae_records"
 CSV_LINES_TABLE = "ae_csv_lines"
 ARMS_TABLE = "arms"
+SUBJECTS_TABLE = "subjects"
+TERM_CLASSES_TABLE = "term_classes"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("ae_records", "arms", "ae_csv_lines")
+TABLES = ("ae_records", "arms", "ae_csv_lines", "subjects", "term_classes")
 
 
 def _norm(v):
