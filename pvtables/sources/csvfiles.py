@@ -35,7 +35,8 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     Files are split across tasks as usual.  Within a split the scan yields
     lines in order, so a line's number is its position in the split plus the
     lines of the earlier splits of the same file, found from one small
-    aggregate per split.
+    aggregate per split.  Compressed files are read like plain ones.  Files of
+    the same name in different folders go by their whole path instead.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
@@ -44,15 +45,23 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
+    splits = raw.groupBy("_path", "_block", "file_name").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    same_name = Window.partitionBy("file_name")
+    unique = F.min("_path").over(same_name) == F.max("_path").over(same_name)
+    offsets = splits.select(
+        "_path",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.when(unique, F.col("file_name")).otherwise(F.col("_path")).alias("_file"),
+    )
     # A split is one file's share of one scan partition, so there are at most
     # as many splits as partitions plus files: a bound known before any job.
     bound = raw.rdd.getNumPartitions() + len(raw.inputFiles())
     numbered = join_bounded(raw, offsets, ["_path", "_block"], bound)
     line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
-    return numbered.select("file_name", line_no.alias("line_no"), "line")
+    return numbered.select(F.col("_file").alias("file_name"), line_no.alias("line_no"), "line")
 
 
 def header_columns(lines: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ REQUIRED_COLUMNS = [
     "severity_label",
 ]
 
+CSV_ENDINGS = (".csv", ".csv.gz")
+
 AE_TABLE = "ae_records"
 CSV_LINES_TABLE = "ae_csv_lines"
 ARMS_TABLE = "arms"
@@ -68,7 +70,7 @@ def ae_input(spark: SparkSession, source, source_format: str | None = None) -> D
     """Resolve a report's input: a DataFrame, a Parquet path or a CSV folder.
 
     Anything else is a ``TypeError``.  ``source_format`` ("csv" or "parquet")
-    says how to read a path; without it a path ending in ``.csv``, or a local
+    says how to read a path; without it a path ending in ``.csv`` or ``.csv.gz``, or a local
     folder holding such files, is read as delivered CSV files, each with its
     own header, and any other path as Parquet.
     """
@@ -108,8 +110,8 @@ def _snake_case_columns(df: DataFrame) -> DataFrame:
 
 
 def _is_csv_path(path: str) -> bool:
-    if path.lower().endswith(".csv"):
+    if path.lower().endswith(CSV_ENDINGS):
         return True
     if os.path.isdir(path):
-        return any(n.lower().endswith(".csv") for n in os.listdir(path))
+        return any(n.lower().endswith(CSV_ENDINGS) for n in os.listdir(path))
     return False

@@ -2,16 +2,14 @@
 
 Each UTC day of ``received_at`` is one batch.  A batch inserts the records the
 target does not hold yet (one copy each) and skips the others.  A log of
-merged days lets a stopped run resume from the first day not yet merged, and
-merging a day that the log already holds changes nothing.
-
-All pending days are merged in one set-based pass, written as one partition
-of the target named after the pass's first day.  Copies of a record are
-identical, ``received_at`` included, so all copies fall on the same day, and a
-pass over several days writes exactly what merging them one after another
-would.  If a run stops after writing a pass but before logging it, the rerun
-finds the same pending days, rebuilds the same pass and replaces its
-partition, so nothing is inserted twice.
+merged days lets a stopped run resume.  The last merged day is always looked at
+again, because more of its records may have arrived since.
+
+All pending days are merged in one set-based pass that only appends.  The
+target is partitioned by month of receipt.  Copies of a record are identical,
+``received_at`` included, so only the months of the pending days are searched
+for records already held.  If a run stops at any point, the next one finds the
+same days pending and adds just the records that are still missing.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from pyspark.sql import functions as F
 from pvtables.functions.timeparts import utc_date
 
 DAY = "merge_day"
-PASS = "merge_pass"
+MONTH = "received_month"
 
 
 def _log_path(target: str) -> str:
@@ -49,37 +47,36 @@ def last_merged_day(spark: SparkSession, target: str) -> dt.date | None:
 def merge_days(spark: SparkSession, records: DataFrame, target: str, through: dt.date | None = None) -> list:
     """Merge every unmerged day of ``records`` (up to ``through``) into ``target``.
 
-    Returns the days merged by this call, in order.
+    Later arrivals of the last merged day are added as well.  Returns the days
+    merged for the first time, in order.
     """
     batches = records.withColumn(DAY, utc_date("received_at"))
     last = last_merged_day(spark, target)
-    pending = batches if last is None else batches.where(F.col(DAY) > F.lit(last))
+    pending = batches if last is None else batches.where(F.col(DAY) >= F.lit(last))
     if through is not None:
         pending = pending.where(F.col(DAY) <= F.lit(through))
-    new_days = [r[0] for r in pending.select(DAY).distinct().orderBy(DAY).collect()]
-    if not new_days:
+    days = [r[0] for r in pending.select(DAY).distinct().orderBy(DAY).collect()]
+    if not days:
         return []
-    pass_id = "from_" + new_days[0].isoformat()
-    fresh = pending.dropDuplicates(["record_id"])
+    month = F.year(DAY) * 100 + F.month(DAY)
+    fresh = pending.dropDuplicates(["record_id"]).select(*records.columns, month.alias(MONTH))
     held = _read_or_none(spark, target)
     if held is not None:
-        others = held.where(F.col(PASS) != F.lit(pass_id)).select("record_id")
-        fresh = fresh.join(others, "record_id", "left_anti")
-    (
-        fresh.select(*records.columns, F.lit(pass_id).alias(PASS))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PASS)
-        .parquet(target)
-    )
-    log = spark.createDataFrame([(d,) for d in new_days], f"{DAY} date")
-    log.write.mode("append").parquet(_log_path(target))
+        first, final = (d.year * 100 + d.month for d in (days[0], days[-1]))
+        fresh = fresh.join(held.where(F.col(MONTH).between(first, final)).select("record_id"), "record_id", "left_anti")
+    # Rebalancing gathers each month's rows, and splits a month that is too large for one task.
+    rows = fresh.select(*records.columns, MONTH).hint("rebalance", MONTH)
+    rows.write.mode("append").partitionBy(MONTH).parquet(target)
+    new_days = [d for d in days if d != last]
+    if new_days:
+        log = spark.createDataFrame([(d,) for d in new_days], f"{DAY} date")
+        log.write.mode("append").parquet(_log_path(target))
     return new_days
 
 
 def merged_table(spark: SparkSession, target: str) -> DataFrame:
     """The curated table without its bookkeeping column."""
-    return spark.read.parquet(target).drop(PASS)
+    return spark.read.parquet(target).drop(MONTH)
 
 
 def target_in(root: str) -> str:

@@ -131,3 +131,14 @@ def test_folder_watch_lists_unusable_files(spark):
     csv_ingest_stream(spark, folder, run)
     (row,) = spark.read.parquet(run.table("unusable_files")).collect()
     assert (row.file_name, row.missing_columns) == ("short.csv", ["pt"])
+
+
+def test_files_of_one_name_in_two_folders_keep_their_own_headers(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for sub, header, row in (("x", HEADER_A, _row_a(1)), ("y", HEADER_B, _row_b(1))):
+        os.mkdir(os.path.join(folder, sub))
+        with open(os.path.join(folder, sub, "ae.csv"), "w", encoding="utf-8") as fh:
+            fh.write(f"{header}\n{row}\n")
+    delivery = read_csv_deliveries(spark, os.path.join(folder, "*"))
+    assert sorted(r.subject_id for r in delivery.records.collect()) == ["S001", "T001"]
+    assert delivery.quarantine.isEmpty()

@@ -79,3 +79,17 @@ def test_daily_merge_is_idempotent_and_resumable(spark):
     merged = merge.merged_table(spark, target)
     assert merged.count() == merged.select("record_id").distinct().count()
     assert canon(merged.select(*records.columns).collect()) == canon(records.dropDuplicates(["record_id"]).collect())
+
+
+def test_merge_adds_later_arrivals_and_resumes_after_a_stop(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "curated")
+    arrivals = [(1, "2024-03-01 08:00:00"), (1, "2024-03-01 08:00:00"), (2, "2024-03-01 17:00:00"), (3, "2024-04-02 09:00:00")]
+    table = lambda rows: spark.createDataFrame(rows, "record_id long, at string").select("record_id", F.to_timestamp("at").alias("received_at"))
+    ids = lambda: sorted(r.record_id for r in merge.merged_table(spark, target).collect())
+    assert len(merge.merge_days(spark, table(arrivals[:2]), target)) == 1
+    assert merge.merge_days(spark, table(arrivals[:3]), target) == []
+    assert ids() == [1, 2]
+    # A run that stopped before it wrote its log leaves rows that the log does not know.
+    table(arrivals[3:]).withColumn(merge.MONTH, F.lit(202404)).write.mode("append").partitionBy(merge.MONTH).parquet(target)
+    assert len(merge.merge_days(spark, table(arrivals), target)) == 1
+    assert ids() == [1, 2, 3]
