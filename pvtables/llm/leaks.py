@@ -13,12 +13,16 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words that a seed compares (1) and ignores (0).
-MASKS = ("110100110011", "111010010111")
-SPAN = len(MASKS[0])
+# Words that a seed compares (1) and ignores (0).  Wherever the changed words of a
+# passage stand, one of these masks fits between them, as long as they are no more
+# than CHANGED allows for the length of the passage: (words from, changed words).
+MASKS = ("1101111", "1110010101", "11101000011")
+CHANGED = ((20, 4), (15, 3), (12, 2))
+# Words of the shortest items and texts that are compared.
+SHORTEST = 12
 PUNCTUATION = ".,;:!?\"'()[]{}"
 # Benchmark words that are broadcast at a time, about 50 MB.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 330_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -32,17 +36,26 @@ def _using(value: Column, result) -> Column:
     return F.get(F.transform(F.array(value), result), 0)
 
 
-def _seeds(table: DataFrame, words: Column, *kept: str) -> DataFrame:
+def seed_masks(window_words: int, min_equal: float) -> tuple[str, ...]:
+    """Masks of which one fits every passage that the rule of ``find_leaks`` allows."""
+    widths = range(min(SHORTEST, window_words), window_words + 1)
+    changed = {width: max((n for n in range(width) if width - n >= width * min_equal), default=0) for width in widths}
+    if all(any(width >= words and n <= most for words, most in CHANGED) for width, n in changed.items()):
+        return MASKS
+    # n changed words leave n + 1 runs of unchanged ones, and the longest has at least the average length.
+    return ("1" * min(ceil((width - n) / (n + 1)) for width, n in changed.items()),)
+
+
+def _seeds(table: DataFrame, words: Column, masks: tuple[str, ...], *kept: str) -> DataFrame:
     """One row per span and mask of ``words``: where it is, and a hash of the words that the mask compares."""
-    def seeds(words: Column) -> Column:
-        places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
-        compared = [[i for i, bit in enumerate(mask) if bit == "1"] for mask in MASKS]
-        return F.transform(
-            places, lambda at: F.array(*(F.xxhash64(F.lit(n), *(F.get(words, at + i) for i in c)) for n, c in enumerate(compared)))
-        )
+    places = F.when(F.size("words") >= SHORTEST, F.sequence(F.lit(0), F.size("words") - min(map(len, masks))))
+    spans = table.select(*kept, words.alias("words")).select(*kept, "words", F.explode(places).alias("at"))
+
+    def seed(mask: str) -> Column:
+        compared = [F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]
+        return F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(int(mask, 2)), *compared))
 
-    found = table.select(*kept, F.posexplode(_using(words, seeds)).alias("at", "seeds"))
-    return found.select(*kept, "at", F.explode("seeds").alias("seed"))
+    return spans.select(*kept, "at", F.explode(F.array(*map(seed, masks))).alias("seed")).where("seed IS NOT NULL")
 
 
 def find_leaks(
@@ -74,7 +87,7 @@ def find_leaks(
     one pass over the documents for each block.
     """
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("item_words")).where(
-        F.size("item_words") >= SPAN
+        F.size("item_words") >= SHORTEST
     )
     total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
     n_blocks = max(1, ceil(total / block_words))
@@ -95,8 +108,9 @@ def find_leaks(
 
 def _hits(texts: DataFrame, items: DataFrame, window_words: int, min_equal: float) -> DataFrame:
     """Verified places of items in documents; ``texts`` has ``id`` and ``text``."""
-    wanted = _seeds(items, F.col("item_words"), "item").select("item", F.col("at").alias("item_at"), "seed")
-    hits = _seeds(texts, word_hashes(F.col("text")), "id").join(F.broadcast(wanted), "seed")
+    masks = seed_masks(window_words, min_equal)
+    wanted = _seeds(items, F.col("item_words"), masks, "item").select("item", F.col("at").alias("item_at"), "seed")
+    hits = _seeds(texts, word_hashes(F.col("text")), masks, "id").join(F.broadcast(wanted), "seed")
     places = hits.select(F.col("id").alias("hit_id"), "item", (F.col("at") - F.col("item_at")).alias("start")).distinct()
     # Only documents with hits are split into words again.
     aligned = texts.join(places, F.col("id").eqNullSafe(F.col("hit_id"))).join(

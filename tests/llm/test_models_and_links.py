@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pvtables.llm import jobs
 from pvtables.llm.components import connected_components
 from pvtables.llm.dialogues import rotate_perspectives
 from pvtables.llm.languages import fit_languages, identify_languages
-from pvtables.llm.leaks import find_leaks
+from pvtables.llm.leaks import find_leaks, seed_masks
 from pvtables.llm.near_vectors import link_vectors
 from pvtables.llm.quality import fit_quality, score_quality
 from pvtables.llm.toxicity import fit_toxicity, score_toxicity
@@ -99,6 +100,29 @@ def test_leaks_survive_replaced_words(spark):
     assert find_leaks(docs.limit(0), benchmark).collect() == find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_leaks_are_found_wherever_the_changed_words_stand(spark):
+    allowed = {12: 2, 13: 2, 14: 2, 15: 3, 16: 3, 17: 3, 18: 3, 19: 3, 20: 4}
+    items = {width: [f"i{width}w{i}" for i in range(width)] for width in allowed}
+    texts = [
+        (width, " ".join("other" if i in changed else word for i, word in enumerate(items[width])))
+        for width, most in allowed.items()
+        for changed in combinations(range(width), most)
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(width, " ".join(item)) for width, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.equal_words for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(i, width): width - allowed[width] for i, (width, _) in enumerate(texts)}
+
+
+@pytest.mark.parametrize(("window", "min_equal"), [(8, 0.7), (14, 0.6), (20, 0.75), (22, 0.8)])
+def test_seeds_fit_under_other_rules(window, min_equal):
+    masks = seed_masks(window, min_equal)
+    for width in range(min(12, window), window + 1):
+        most = max(n for n in range(width) if width - n >= width * min_equal)
+        spans = [{at + i for i, bit in enumerate(m) if bit == "1"} for m in masks for at in range(width - len(m) + 1)]
+        assert all(any(span.isdisjoint(changed) for span in spans) for changed in combinations(range(width), most))
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # A made-up conversation of three people.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi <|end|>"), (1, 2, "Bo", "Hello"), (1, 3, None, None), (1, 4, "Ann", "Bye"), (2, 0, "system", "x"), (None, None, "Ann", "é😀")]
