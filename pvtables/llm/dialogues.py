@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pvtables.operators.ordering import number_rows
+
 SYSTEM = "system"
 UNNAMED = "unknown"
 END = "<|end|>\n"
@@ -33,23 +35,31 @@ def rotate_perspectives(
 
     System messages are instructions, not participants; dialogues of nothing
     else give no rows.  A long dialogue is cut into parts of
-    ``turns_per_sample`` turn numbers, so that no task gathers more; each part
-    is written for those who speak in it.  A missing speaker is called
+    ``turns_per_sample`` messages, so that no task gathers more, whatever the
+    turn numbers are; each part is written for those who speak in it.  A missing speaker is called
     ``unknown``, a null text is empty, a null turn comes first, messages
     without a conversation id form one dialogue, and repeated rows are repeated
     messages.  Markers inside a message or name are broken up, so they can't end it.
     """
-    turn = F.col(turn_col).cast("long")
     rows = messages.select(
         F.col(conversation_col).alias("conversation"),
-        F.coalesce(F.floor(turn / turns_per_sample), F.lit(0)).cast("long").alias("part"),
-        F.struct(
-            turn.alias("turn"),
-            _plain(F.coalesce(F.col(speaker_col), F.lit(UNNAMED))).alias("speaker"),
-            _plain(F.coalesce(F.col(text_col), F.lit(""))).alias("text"),
-        ).alias("message"),
+        F.col(turn_col).cast("long").alias("turn"),
+        _plain(F.coalesce(F.col(speaker_col), F.lit(UNNAMED))).alias("speaker"),
+        _plain(F.coalesce(F.col(text_col), F.lit(""))).alias("text"),
+        # Tells repeated messages apart, so that they can be dealt to several tasks.
+        F.monotonically_increasing_id().alias("copy"),
+    )
+    order = [F.col(name) for name in ("conversation", "turn", "speaker", "text", "copy")]
+    numbered = number_rows(rows, order, "number").select("conversation", "number", "speaker", "text")
+    long = _long_dialogues(numbered, turns_per_sample)
+    # At most one row for every ``turns_per_sample`` messages, so the broadcast is small.
+    starts = F.broadcast(long.select(F.col("conversation").alias("long_conversation"), "first"))
+    parts = numbered.join(starts, F.col("conversation").eqNullSafe(F.col("long_conversation")), "left").select(
+        "conversation",
+        F.coalesce(F.floor((F.col("number") - F.col("first")) / turns_per_sample), F.lit(0)).cast("long").alias("part"),
+        F.struct("number", "speaker", "text").alias("message"),
     )
-    dialogues = rows.groupBy("conversation", "part").agg(F.array_sort(F.collect_list("message")).alias("messages"))
+    dialogues = parts.groupBy("conversation", "part").agg(F.array_sort(F.collect_list("message")).alias("messages"))
     speakers = F.array_distinct(F.transform("messages", lambda m: m["speaker"]))
     views = dialogues.select("*", F.explode(F.array_remove(speakers, SYSTEM)).alias("perspective"))
     turns = F.transform("messages", lambda m: _turn(m, F.col("perspective")))
@@ -64,6 +74,12 @@ def rotate_perspectives(
     )
 
 
+def _long_dialogues(numbered: DataFrame, turns_per_sample: int) -> DataFrame:
+    """Dialogues of more than one part, with the number of their first message."""
+    sizes = numbered.groupBy("conversation").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("n"))
+    return sizes.where(F.col("n") > turns_per_sample)
+
+
 def _plain(text: Column) -> Column:
     return F.replace(text, F.lit("<|"), F.lit("< |"))
 

@@ -137,6 +137,18 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert [got[None, "Ann"].text[a:b] for a, b in got[None, "Ann"].trained] == ["é😀<|end|>\n"]
 
 
+def test_dialogues_are_cut_by_their_number_of_messages(spark):
+    # Made-up messages: without a conversation or turn, with the same turn, and all alike.
+    rows = [(None, i % 8, "Ann", f"m{i}") for i in range(95)] + [(1, None, "Ann", f"m{i}") for i in range(30)] + [(2, 5, "Ann", "same")] * 40 + [(3, 900 * i, "Ann", f"m{i}") for i in range(10)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.part): r for r in rotate_perspectives(messages, turns_per_sample=10).collect()}
+    sizes = {key: r.n_messages for key, r in got.items()}
+    assert sizes == {(None, p): 10 if p < 9 else 5 for p in range(10)} | {(1, p): 10 for p in range(3)} | {(2, p): 10 for p in range(4)} | {(3, 0): 10}
+    in_order = sorted((turn, text) for conversation, turn, _, text in rows if conversation is None)
+    whole = "".join(got[None, p].text for p in range(10))
+    assert whole == "".join(f"<|assistant|>\n{text}<|end|>\n" for _, text in in_order)
+
+
 def test_pipeline_stages_keep_columns_and_clean_rows(spark, folder):
     passage = " ".join(spark.read.parquet(f"{folder}/benchmark.parquet").first().text.split())
     # The credential is made up for the test.
