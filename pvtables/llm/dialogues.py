@@ -35,11 +35,17 @@ def rotate_perspectives(
 
     System messages are instructions, not participants; dialogues of nothing
     else give no rows.  A long dialogue is cut into parts of
-    ``turns_per_sample`` messages, so that no task gathers more, whatever the
-    turn numbers are; each part is written for those who speak in it.  A missing speaker is called
-    ``unknown``, a null text is empty, a null turn comes first, messages
-    without a conversation id form one dialogue, and repeated rows are repeated
-    messages.  Markers inside a message or name are broken up, so they can't end it.
+    ``turns_per_sample`` messages, so that no task gathers more than twice as
+    many, whatever the turn numbers are.  Each part is written for everyone who
+    speaks anywhere in the dialogue, and begins with the system messages of
+    the parts before it.  Where a dialogue has more than ``turns_per_sample``
+    system messages, as unrelated messages without a conversation id may have,
+    they stand in their own places only.
+
+    A missing speaker is called ``unknown``, a null text is empty, a null turn
+    comes first, messages without a conversation id form one dialogue, and
+    repeated rows are repeated messages.  Markers inside a message or name are
+    broken up, so they can't end it.
     """
     rows = messages.select(
         F.col(conversation_col).alias("conversation"),
@@ -51,17 +57,21 @@ def rotate_perspectives(
     )
     order = [F.col(name) for name in ("conversation", "turn", "speaker", "text", "copy")]
     numbered = number_rows(rows, order, "number").select("conversation", "number", "speaker", "text")
-    long = _long_dialogues(numbered, turns_per_sample)
     # At most one row for every ``turns_per_sample`` messages, so the broadcast is small.
-    starts = F.broadcast(long.select(F.col("conversation").alias("long_conversation"), "first"))
-    parts = numbered.join(starts, F.col("conversation").eqNullSafe(F.col("long_conversation")), "left").select(
+    long = F.broadcast(_long_dialogues(numbered, turns_per_sample))
+    same_dialogue = F.col("conversation").eqNullSafe(F.col("long_conversation"))
+    part = F.coalesce(F.floor((F.col("number") - F.col("first")) / turns_per_sample), F.lit(0)).cast("long")
+    repeated = (F.col("speaker") == SYSTEM) & (F.col("n_system") <= turns_per_sample)
+    parts = numbered.join(long, same_dialogue, "left").select(
         "conversation",
-        F.coalesce(F.floor((F.col("number") - F.col("first")) / turns_per_sample), F.lit(0)).cast("long").alias("part"),
+        F.explode(F.when(repeated, F.sequence(part, F.col("last_part"))).otherwise(F.array(part))).alias("part"),
         F.struct("number", "speaker", "text").alias("message"),
     )
     dialogues = parts.groupBy("conversation", "part").agg(F.array_sort(F.collect_list("message")).alias("messages"))
-    speakers = F.array_distinct(F.transform("messages", lambda m: m["speaker"]))
-    views = dialogues.select("*", F.explode(F.array_remove(speakers, SYSTEM)).alias("perspective"))
+    own_speakers = F.array_remove(F.array_distinct(F.transform("messages", lambda m: m["speaker"])), SYSTEM)
+    views = dialogues.join(long, same_dialogue, "left").select(
+        "conversation", "part", "messages", F.explode(F.coalesce("speakers", own_speakers)).alias("perspective")
+    )
     turns = F.transform("messages", lambda m: _turn(m, F.col("perspective")))
     views = views.select("conversation", "part", "perspective", turns.alias("turns"))
     return views.select(
@@ -75,9 +85,16 @@ def rotate_perspectives(
 
 
 def _long_dialogues(numbered: DataFrame, turns_per_sample: int) -> DataFrame:
-    """Dialogues of more than one part, with the number of their first message."""
-    sizes = numbered.groupBy("conversation").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("n"))
-    return sizes.where(F.col("n") > turns_per_sample)
+    """Dialogues of more than one part: where they begin, their last part and who speaks in them."""
+    system = F.col("speaker") == SYSTEM
+    sizes = numbered.groupBy(F.col("conversation").alias("long_conversation")).agg(
+        F.min("number").alias("first"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(system).alias("n_system"),
+        F.collect_set(F.when(~system, F.col("speaker"))).alias("speakers"),
+    )
+    last_part = F.floor((F.col("n") - 1) / turns_per_sample).cast("long")
+    return sizes.where(F.col("n") > turns_per_sample).withColumn("last_part", last_part).drop("n")
 
 
 def _plain(text: Column) -> Column:

@@ -149,6 +149,20 @@ def test_dialogues_are_cut_by_their_number_of_messages(spark):
     assert whole == "".join(f"<|assistant|>\n{text}<|end|>\n" for _, text in in_order)
 
 
+def test_every_part_is_written_for_every_speaker(spark):
+    # A made-up conversation: Cy speaks once at the start, and a second instruction comes late.
+    roles = {0: "system", 3: "Cy", 25: "system"}
+    rows = [(7, i, roles.get(i, ("Ann", "Bo")[i % 2]), f"m{i}") for i in range(40)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.part, r.perspective): r for r in rotate_perspectives(messages, turns_per_sample=10).collect()}
+    assert set(got) == {(part, speaker) for part in range(4) for speaker in ("Ann", "Bo", "Cy")}
+    for (part, speaker), r in got.items():
+        shown = [i for i in range(10 * part + 10) if i >= 10 * part or roles.get(i) == "system"]
+        assert [int(line[1:].removesuffix("<|end|>")) for line in r.text.split("\n")[1::2]] == shown
+        own = [f"m{i}<|end|>\n" for i in shown if rows[i][2] == speaker]
+        assert [r.text[a:b] for a, b in r.trained] == own and r.n_messages == len(shown)
+
+
 def test_pipeline_stages_keep_columns_and_clean_rows(spark, folder):
     passage = " ".join(spark.read.parquet(f"{folder}/benchmark.parquet").first().text.split())
     # The credential is made up for the test.
