@@ -28,9 +28,15 @@ from pvtables.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learnt from the labelled ones, does not reject."""
+    """Documents that the toxicity model, learnt from the labelled ones, does not reject.
+
+    All documents stay if there are no labelled ones of both kinds to learn from.
+    """
+    model = toxicity_model(spark, tables_dir)
+    if not model.tells_apart:
+        return docs
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    scores = score_toxicity(rows, toxicity_model(spark, tables_dir), id_col="row")
+    scores = score_toxicity(rows, model, id_col="row")
     return scores.where(F.col("score") < TOXIC_FROM).select("row.*")
 
 

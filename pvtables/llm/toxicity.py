@@ -37,6 +37,8 @@ class ToxicityModel:
 
     weights: np.ndarray
     bias: float
+    # Whether it has learnt from texts of both labels.
+    tells_apart: bool
 
     def score(self, text: bytes | None) -> float:
         found = distinct_ngrams(text)
@@ -76,7 +78,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Toxicity
     """Fit vectors and softmax jointly by stochastic gradient descent with Adam's step sizes."""
     weights = np.zeros(1 << BITS, np.float32)
     if not bags:
-        return ToxicityModel(weights, 0.0)
+        return ToxicityModel(weights, 0.0, False)
     kept = _telling(bags, labels)
     place = np.full(1 << BITS, -1)
     place[kept] = np.arange(len(kept))
@@ -106,7 +108,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Toxicity
             v += 0.001 * (slope * slope - v)
             part -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     weights[kept] = vectors @ (softmax[:, 1] - softmax[:, 0])
-    return ToxicityModel(weights, float(bias[1] - bias[0]))
+    return ToxicityModel(weights, float(bias[1] - bias[0]), len(np.unique(labels)) == 2)
 
 
 def _telling(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:

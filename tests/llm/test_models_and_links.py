@@ -163,6 +163,15 @@ def test_every_part_is_written_for_every_speaker(spark):
         assert [r.text[a:b] for a, b in r.trained] == own and r.n_messages == len(shown)
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 1)], [(99, 1), (98, 0)]])
+def test_documents_stay_without_labels_to_learn_from(spark, tmp_path, labels):
+    docs = spark.createDataFrame([(1, "rivers and boats"), (2, "a quiet harbour"), (None, None)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = dict(corpus_pipeline.STAGES)["toxicity"](spark, docs, str(tmp_path))
+    assert sorted(kept.collect(), key=str) == sorted(docs.collect(), key=str)
+
+
 def test_pipeline_stages_keep_columns_and_clean_rows(spark, folder):
     passage = " ".join(spark.read.parquet(f"{folder}/benchmark.parquet").first().text.split())
     # The credential is made up for the test.
