@@ -106,20 +106,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     white space after lower-casing A-Z.  A text of fewer words than a shingle
     counts as one shingle; null and empty texts have fingerprint zero and are
     linked like any other.  Rows without an id join their group but never name
-    it; ``component_id`` is null if no row with the same fingerprint has an id.
+    it; ``component_id`` is null if no row of the group has an id.
     Repeated rows are kept, and other columns are ignored.
     """
     if max_distance not in (0, 1, 2):
         raise ValueError("max_distance must be 0, 1 or 2")
     rows = saved(fingerprints(docs, shingle_words, id_col, text_col).withColumnRenamed(id_col, "id"), "fingerprints")
     prints = saved(rows.groupBy("fingerprint").agg(F.min("id").alias("name")), "prints")
-    groups = connected_components(link_near(prints.where("name IS NOT NULL"), max_distance))
-    classes = saved(
-        prints.join(groups, prints["name"] == groups["node"], "left").select(
-            "fingerprint", F.coalesce("component", "name").alias("component_id")
+    # Fingerprints stand for themselves here, so that those of rows without an id link others too.
+    groups = connected_components(link_near(prints.select("fingerprint", F.col("fingerprint").alias("name")), max_distance))
+    members = saved(
+        prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
+            "fingerprint", "name", F.coalesce("component", "fingerprint").alias("group")
         ),
-        "classes",
+        "members",
     )
+    names = saved(members.groupBy("group").agg(F.min("name").alias("component_id")), "names")
+    classes = saved(members.join(names, "group").select("fingerprint", "component_id"), "classes")
     return rows.join(classes, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 

@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import permutations
 
 import pytest
 import xxhash
@@ -144,6 +145,19 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, distance):
     assert [got[i] for i in range(len(texts))] == group
 
 
+def test_rows_without_ids_link_their_neighbours(spark):
+    base = words(300).split()
+    texts = [" ".join(base[:i] + ["new"] + base[i + 1 :]) for i in range(0, 300, 6)]
+    prints = {t: simhash(t.encode(), 3) % 2**64 for t in texts}
+    apart = lambda a, b: (prints[a] ^ prints[b]).bit_count()
+    first, between, last = next(
+        (a, b, c) for a, b, c in permutations(texts, 3) if 0 < apart(a, b) <= 2 and 0 < apart(b, c) <= 2 and apart(a, c) > 2
+    )
+    rows = spark.createDataFrame([(4, first), (None, between), (9, last), (None, words(200))], "doc_id long, text string")
+    got = [(r.doc_id, r.component_id) for r in near_duplicates(rows).collect()]
+    assert sorted(got, key=str) == [(4, 4), (9, 4), (None, 4), (None, None)]
+
+
 def test_empty_tables(spark):
     empty = table(spark, ["x"]).limit(0)
     for result in (encode_documents(empty, tokenizer_file()), remove_repeated(empty), scan_versions(empty), near_duplicates(empty)):
