@@ -24,8 +24,6 @@ DICTIONARY_BYTES = 112_640
 # Texts are compressed in pieces, so that a long one is also measured against
 # the dictionary and not mostly against its own beginning.
 PIECE_BYTES = 4096
-# Pieces of one text that go into a dictionary.
-PIECES_PER_TEXT = 8
 LEVEL = 3
 
 
@@ -100,7 +98,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    parts = [p for t in texts for p in pieces(t)[:PIECES_PER_TEXT] if p]
+    parts = [p for t in texts for p in pieces(t) if p]
     try:
         return zstd.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
     except zstd.ZstdError:

@@ -59,6 +59,13 @@ def test_classifiers_take_odd_rows(spark):
     assert score_toxicity(rows.limit(0), fit_toxicity(rows, label_col="label")).collect() == []
 
 
+def test_dictionaries_know_the_ends_of_long_texts(spark):
+    filler = lambda: " ".join(str(RANDOM.random()) for _ in range(2000))
+    texts = [(f"{filler()} {'the lighthouse keeper rows home ' * 50}", 1) for _ in range(12)] + [(filler(), 0) for _ in range(12)]
+    model = fit_quality(spark.createDataFrame(texts, "text string, quality int"))
+    assert b"lighthouse keeper" in model.good and b"lighthouse keeper" not in model.bad
+
+
 def test_components_of_paths_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(50, 50), (None, 3), (60, 61), (61, 60)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
