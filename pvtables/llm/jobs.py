@@ -16,11 +16,15 @@ from pvtables.llm.repeated_passages import remove_repeated
 from pvtables.llm.samples import balanced_sample
 from pvtables.llm.secrets import scan_versions
 from pvtables.llm.simhash import near_duplicates
+from pvtables.llm.token_alignment import align_documents
 from pvtables.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pvtables.llm.tree_bpe import encode_documents
 from pvtables.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+# The two tokenizers that are aligned with each other.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 # Kinds of secrets that are counted on their own, in order of rank.
 BASE_SECRETS = ("assign", "access", "hex")
 # Labelled texts of each class that a classifier learns from.
@@ -29,9 +33,9 @@ GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
 
 
-def tokenizer_file() -> str:
-    """The tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,3 +135,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (fold(4) == 2).alias("held_out"), F.col("nearest").alias("lang_pred"), "score", (F.col("language") != F.col("nearest")).alias("rejected")
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    aligned = align_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    return aligned.select(
+        "doc_id",
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.col("n_first") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
