@@ -19,6 +19,8 @@ from pvtables.llm.simhash import near_duplicates
 from pvtables.llm.token_alignment import align_documents
 from pvtables.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pvtables.llm.tree_bpe import encode_documents
+from pvtables.llm.web_archive import build_index, find_captures, read_records, write_archives
+from pvtables.session import work_dir
 from pvtables.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -150,3 +152,17 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         "count_sum",
         F.when(F.col("n_first") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and read every one back through the capture index."""
+    pages, folder = read_table(spark, tables_dir, "pages"), work_dir(spark, "archive")
+    index = build_index(write_archives(pages, folder), folder)
+    records = read_records(find_captures(pages, index), folder, payloads=False)
+    return records.select(
+        F.col("id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
