@@ -11,6 +11,7 @@ from pvtables.llm.dialogues import rotate_perspectives
 from pvtables.llm.languages import fit_languages, identify_languages
 from pvtables.llm.leaks import find_leaks
 from pvtables.llm.near_vectors import link_vectors
+from pvtables.llm.prefix_trie import build_trie, ending_digests
 from pvtables.llm.quality import fit_quality, score_quality
 from pvtables.llm.repeated_passages import remove_repeated
 from pvtables.llm.samples import balanced_sample
@@ -166,3 +167,22 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def shared_beginnings(messages: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every beginning that conversations share, and what is saved by keeping it once.
+
+    ``conversations`` names those that have no messages.  Ids are whole numbers.
+    """
+    trie = build_trie(messages, conversations)
+    nothing = F.sha2(F.lit(""), 256)
+    return trie.nodes.join(ending_digests(trie.endings), ["high", "low"], "left").select(
+        "conv_id",
+        F.col("depth").cast("long").alias("depth"),
+        F.col("parent").alias("parent_conv_id"),
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("digest", nothing).alias("ends_sha256"),
+    )
