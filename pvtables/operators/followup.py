@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pvtables.functions.cohort import ALL_COHORT, cohort_code, is_event
 from pvtables.functions.timeparts import utc_date
 from pvtables.operators.quality import term_key
+from pvtables.session import save_table
 
 DAYS_PER_YEAR = 365.25
 # Day number of an end that never comes, later than any date.
@@ -142,3 +143,50 @@ def analysis_dataset(records: DataFrame, subjects: DataFrame, term_classes: Data
         F.when(F.col("end_date") >= F.col("start_date"), F.date_diff("end_date", "start_date") + 1).alias("duration_days"),
         F.coalesce("first", F.lit(False)).alias("first_of_term"),
     )
+
+
+def cumulative_incidence(records: DataFrame, subjects: DataFrame, term_classes: DataFrame) -> DataFrame:
+    """Per cohort and organ class, the probability of a first event by day, with death as a competing risk.
+
+    A subject leaves a class's risk set with its first event of the class, with its
+    death, or at the end of its follow-up, whichever of the first two comes first;
+    events and deaths after the follow-up still count.  The curve is that of Aalen and
+    Johansen, with one row for each day on which some subject had an event.
+
+    Subjects are counted once for all classes by how they leave without any event.
+    Those with an event of a class are then moved, so that no subject is
+    repeated for classes it has no event of.
+    """
+    classes = term_classes.select(term_key().alias("term"), "organ_class").distinct()
+    people = subjects.select("randomisation_id", cohort_code().alias("cohort"), "randomised_on", "followed_until")
+    ended = F.coalesce("end_date", "start_date")
+    deaths = records.where((F.col("outcome") == "Fatal") & ended.isNotNull()).select("randomisation_id", ended.alias("day")).distinct()
+    died = people.join(deaths, "randomisation_id").where(F.col("day") >= F.col("randomised_on")).groupBy("randomisation_id").agg(F.min("day").alias("died_on"))
+    left = people.join(died, "randomisation_id", "left").select(
+        "randomisation_id",
+        "cohort",
+        "randomised_on",
+        F.date_diff(F.coalesce("died_on", "followed_until"), "randomised_on").alias("leaves"),
+        F.col("died_on").isNotNull().cast("long").alias("died"),
+    )
+    left = save_table(records.sparkSession, left, "leaving")
+    starts = records.where(is_event() & F.col("start_date").isNotNull()).select("randomisation_id", term_key().alias("term"), "start_date").distinct()
+    days = F.date_diff("start_date", "randomised_on")
+    events = starts.join(classes, "term").join(left, "randomisation_id").where(days >= 0)
+    events = events.groupBy("randomisation_id", "cohort", "organ_class", "leaves", "died").agg(F.min(days).alias("days"))
+    events = save_table(records.sparkSession, events.where("died = 0 OR days <= leaves"), "first_events")
+
+    gone = events.select("cohort", "organ_class", F.col("leaves").alias("days"), F.lit(-1).alias("n"), (-F.col("died")).alias("deaths"), F.lit(0).alias("events"))
+    come = events.select("cohort", "organ_class", "days", F.lit(1).alias("n"), F.lit(0).alias("deaths"), F.lit(1).alias("events"))
+    moved = gone.unionByName(come)
+    usual = left.groupBy("cohort", F.col("leaves").alias("days")).agg(F.count(F.lit(1)).alias("n"), F.sum("died").alias("deaths"))
+    usual = events.select("cohort", "organ_class").distinct().join(usual, "cohort").withColumn("events", F.lit(0))
+    per_day = moved.unionByName(usual).groupBy("cohort", "organ_class", "days").agg(*(F.sum(c).alias(c) for c in ("n", "deaths", "events")))
+    by_day = Window.partitionBy("cohort", "organ_class").orderBy("days")
+    from_here = Window.partitionBy("cohort", "organ_class").orderBy(F.desc("days"))
+    # Moving can leave a day without anyone.
+    at_risk = per_day.withColumn("n_at_risk", F.sum("n").over(from_here)).where("n > 0")
+    free = F.product(1 - (F.col("events") + F.col("deaths")) / F.col("n_at_risk")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    rows = at_risk.withColumn("step", F.coalesce(free, F.lit(1.0)) * F.col("events") / F.col("n_at_risk"))
+    rows = rows.withColumn("cumulative_incidence", F.sum("step").over(by_day))
+    return rows.where("events > 0").select("cohort", "organ_class", "days", "n_at_risk", F.col("events").alias("n_events"), "cumulative_incidence")

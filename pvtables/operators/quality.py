@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvtables.functions.cohort import FLAG_RULES, PLACEBO_VALUE, is_event
+from pvtables.functions.cohort import FLAG_RULES, PLACEBO_VALUE, is_event, is_placebo
 from pvtables.functions.timeparts import utc_date
 
 # Coded columns and the value each report rule recognises in them
@@ -133,3 +133,35 @@ def term_variants(df: DataFrame) -> DataFrame:
     keyed = per_term.withColumn("term_key", term_key())
     shared = keyed.groupBy("term_key").agg(F.count(F.lit(1)).alias("_spellings")).where(F.col("_spellings") >= 2)
     return keyed.join(shared, "term_key", "left_semi").select("term_key", "pt", "n_rows")
+
+
+def subject_reconciliation(records: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Where the AE table and the randomised subjects contradict each other.
+
+    One row per randomisation number and finding, with the distinct records that
+    show it: 'no AE rows' (0 records), 'not in subjects' (all of the subject's),
+    and for those in both 'subject id', 'cohort', 'assignment', 'before
+    randomisation' and 'after follow-up'.  Records without a randomisation number are left out.
+    """
+    own = subjects.select(
+        "randomisation_id",
+        F.col("subject_id").alias("own_id"),
+        F.col("group_number").alias("own_group"),
+        is_placebo().alias("own_placebo"),
+        "randomised_on",
+        "followed_until",
+    )
+    found = records.where("randomisation_id IS NOT NULL").join(own.withColumn("known", F.lit(True)), "randomisation_id", "left")
+    findings = {
+        "not in subjects": F.col("known").isNull(),
+        "subject id": F.col("known") & ~F.col("subject_id").eqNullSafe(F.col("own_id")),
+        "cohort": F.col("known") & ~F.col("group_number").eqNullSafe(F.col("own_group")),
+        "assignment": F.col("known") & (is_placebo() != F.col("own_placebo")),
+        "before randomisation": is_event() & (F.col("start_date") < F.col("randomised_on")),
+        "after follow-up": is_event() & (F.col("start_date") > F.col("followed_until")),
+    }
+    shown = F.array_compact(F.array(*(F.when(holds, F.lit(name)) for name, holds in findings.items())))
+    rows = found.select("randomisation_id", "record_id", F.explode(shown).alias("finding")).distinct()
+    counts = rows.groupBy("randomisation_id", "finding").agg(F.count(F.lit(1)).alias("n_records"))
+    absent = own.join(records.select("randomisation_id").distinct(), "randomisation_id", "left_anti")
+    return counts.unionByName(absent.select("randomisation_id", F.lit("no AE rows").alias("finding"), F.lit(0).cast("long").alias("n_records")))

@@ -33,7 +33,7 @@ from pvtables.operators.counts import (
 )
 from pvtables.operators.ordering import listing_order, number_rows
 from pvtables.operators.summary import complete_cohorts, finish_summary, with_denominators
-from pvtables.session import work_dir
+from pvtables.session import save_table
 from pvtables.sources.tables import ae_input
 
 # Listing columns: display header -> AE column.
@@ -290,14 +290,3 @@ def write_report(report: SafetyReport, out_dir: str, fmt: str = "parquet") -> di
         table.write.mode("overwrite").format(fmt).save(path)
         paths[name] = path
     return paths
-
-
-def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    The saved table cuts the lineage: later steps read it instead of
-    recomputing it, and a lost executor only costs re-reading files.
-    """
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
