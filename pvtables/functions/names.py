@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -64,16 +64,17 @@ def clean_name(raw: Column | str) -> Column:
     )
 
 
-def dedupe_names(df: DataFrame, group: list[str], name: str, position: str) -> DataFrame:
-    """Suffix ``_2``, ``_3``, ... to a name that repeats within its group.
+def unique_names(names: Column) -> Column:
+    """Array of names in which each that is already taken gets the suffix ``_2``, ``_3``, ..., the first that is free."""
 
-    The first occurrence by ``position`` keeps the plain name.  The window is
-    partitioned by group and name, so it only ever spans the copies of a name.
-    """
-    w = Window.partitionBy(*group, name).orderBy(position)
-    nth = F.row_number().over(w)
-    return df.withColumn(
-        name, F.when(nth == 1, F.col(name)).otherwise(F.concat(F.col(name), F.lit("_"), nth.cast("string")))
+    def free(taken: Column, name: Column) -> Column:
+        others = F.transform(F.sequence(F.lit(2), F.size(taken) + 2), lambda n: F.concat(name, F.lit("_"), n.cast("string")))
+        return F.get(F.filter(others, lambda other: ~F.array_contains(taken, other)), 0)
+
+    return F.aggregate(
+        names,
+        F.array().cast("array<string>"),
+        lambda taken, name: F.array_append(taken, F.when(F.array_contains(taken, name), free(taken, name)).otherwise(name)),
     )
 
 
@@ -81,12 +82,8 @@ def clean_names_of(spark: SparkSession, names: list[str]) -> list[str]:
     """Clean a list of names with the same Spark expression used for headers."""
     if not names:
         return []
-    rows = [(i, n) for i, n in enumerate(names)]
-    df = spark.createDataFrame(rows, "position int, raw_name string")
-    df = df.withColumn("clean_name", clean_name("raw_name")).withColumn("_file", F.lit(0))
-    df = dedupe_names(df, ["_file"], "clean_name", "position")
-    cleaned = {r.position: r.clean_name for r in df.collect()}
-    return [cleaned[i] for i in range(len(names))]
+    df = spark.createDataFrame([(names,)], "names array<string>")
+    return df.select(unique_names(F.transform("names", clean_name))).first()[0]
 
 
 def clean_column_names(df: DataFrame) -> DataFrame:

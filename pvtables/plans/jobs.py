@@ -21,7 +21,7 @@ from pvtables.sources.tables import ARMS_TABLE, CSV_LINES_TABLE, ae_input, read_
 # ---------------------------------------------------------------- the report
 
 
-def _reduction(spark: SparkSession, tables_dir: str, by=()):
+def _reduction(spark: SparkSession, tables_dir: str, by=(), validate: bool = False):
     """One row per cohort, subject and term, saved once, and the cohorts found in it.
 
     Totals, term counts and cohorts all come from the saved table, so a job
@@ -29,7 +29,7 @@ def _reduction(spark: SparkSession, tables_dir: str, by=()):
     """
     pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
     reduced = rpt.save_table(spark, counts.reduce_records(pooled, by), "reduced")
-    return reduced, cohort_ops.collect_cohorts(reduced, validate=False)
+    return reduced, cohort_ops.collect_cohorts(reduced, validate=validate)
 
 
 def subject_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,27 +67,21 @@ def safety_report_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rpt.stack_report(rpt.build_report(spark, read_ae_records(spark, tables_dir), dedup=True))
 
 
-def _validated(spark: SparkSession, tables_dir: str):
-    """Reduction and validated cohort dimension, for the report's layout."""
-    pooled = rpt.prepare(spark, read_ae_records(spark, tables_dir))
-    return counts.reduce_records(pooled), cohort_ops.collect_cohorts(pooled, validate=True)
-
-
 def overview_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject overview in the report's layout."""
-    reduced, cohorts = _validated(spark, tables_dir)
+    reduced, cohorts = _reduction(spark, tables_dir, validate=True)
     return rpt.wide_summary(rpt.overview(reduced), cohorts)
 
 
 def subject_incidence_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject incidence of common terms in the report's layout."""
-    reduced, cohorts = _validated(spark, tables_dir)
+    reduced, cohorts = _reduction(spark, tables_dir, validate=True)
     return rpt.wide_summary(rpt.subject_incidence(reduced, cohorts), cohorts)
 
 
 def event_frequency_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event frequency of common terms in the report's layout."""
-    reduced, cohorts = _validated(spark, tables_dir)
+    reduced, cohorts = _reduction(spark, tables_dir, validate=True)
     return rpt.wide_summary(rpt.event_frequency(reduced, cohorts), cohorts)
 
 
@@ -390,7 +384,7 @@ def listing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column order and label of each cohort code in the report's layout."""
-    reduced, _ = _validated(spark, tables_dir)
+    reduced, _ = _reduction(spark, tables_dir, validate=True)
     pairs = reduced.select("cohort", F.col("cohort_label").alias("column_name")).distinct()
     pairs = pairs.unionByName(spark.range(1).select(F.lit(ALL_COHORT).alias("cohort"), F.lit(ALL_COHORT).alias("column_name")))
     order = Window.orderBy((F.col("cohort") == ALL_COHORT).asc(), F.col("cohort").asc())

@@ -34,7 +34,7 @@ from pvtables.operators.counts import (
 from pvtables.operators.ordering import listing_order, number_rows
 from pvtables.operators.summary import complete_cohorts, finish_summary, with_denominators
 from pvtables.session import save_table
-from pvtables.sources.tables import ae_input
+from pvtables.sources.tables import ae_input, ae_source
 
 # Listing columns: display header -> AE column.
 LISTING_HEADERS = {
@@ -88,8 +88,11 @@ def term_summary(
 
     ``counts`` is per term and cohort, ``totals`` per cohort (see
     :func:`~pvtables.operators.counts.cohort_totals`); ``measure`` and
-    ``denominator`` name the columns used from each.
+    ``denominator`` name the columns used from each.  A term named like the
+    denominator row would merge with it, so it is a ``ValueError``.
     """
+    if not counts.where(F.col("pt") == total_item).isEmpty():
+        raise ValueError(f"preferred term {total_item!r} is the name of a denominator row")
     cells = complete_cohorts(counts.select(*by, F.col("pt").alias("item"), "cohort", F.col(measure).alias("n")), cohorts.codes, by)
     dens = totals.select(*by, "cohort", "cohort_label", F.col(denominator).alias("denominator"))
     return finish_summary(with_denominators(cells, dens, total_item, by), by)
@@ -156,6 +159,8 @@ class SafetyReport:
     listing: DataFrame
     cohorts: Cohorts
     reduced: DataFrame | None = None
+    # Lines of CSV files that could not be read; None for other input.
+    rejected: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -198,13 +203,11 @@ def build_report(
     saved as well, so writing or stacking the tables later recomputes
     nothing.
     """
-    pooled = prepare(spark, source, dedup, source_format)
+    records, rejected = ae_source(spark, source, source_format)
+    pooled = prepare(spark, records, dedup)
     if reduced is None:
         reduced = save_table(spark, reduce_records(pooled), "reduced")
     cohorts = collect_cohorts(reduced, validate=True)
-    clash = reduced.where(F.col("pt").isin(SUBJECTS_ITEM, EVENTS_ITEM)).select("pt").first()
-    if clash:
-        raise ValueError(f"preferred term {clash.pt!r} is the name of a denominator row")
     totals = save_table(spark, cohort_totals(reduced, margin=False), "cohort_totals")
     # The four tables are independent Spark jobs; submitting them from
     # separate threads lets their small stages share the cluster.
@@ -221,7 +224,7 @@ def build_report(
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
         tables = {name: f.result() for name, f in futures.items()}
-    return SafetyReport(**tables, cohorts=cohorts, reduced=reduced)
+    return SafetyReport(**tables, cohorts=cohorts, reduced=reduced, rejected=rejected)
 
 
 def summary_cells(summary: DataFrame) -> DataFrame:
@@ -280,10 +283,12 @@ def write_report(report: SafetyReport, out_dir: str, fmt: str = "parquet") -> di
     """Write the four tables as separate outputs under ``out_dir``.
 
     The summaries are written in long form, the listing under its display
-    headers (Group, Rnd. ID, PT, ...).
+    headers (Group, Rnd. ID, PT, ...).  A report from CSV files also writes
+    ``rejected_lines``: what could not be read, and why.
     """
     paths = {}
-    for name, table in report.tables().items():
+    rejected = {} if report.rejected is None else {"rejected_lines": report.rejected}
+    for name, table in (report.tables() | rejected).items():
         path = os.path.join(out_dir, name)
         if name == "table_4":
             table = listing_display(table)

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pvtables.functions.csvtext import field_value, has_unclosed_quote, header_names, split_fields
-from pvtables.functions.names import clean_name, dedupe_names
-from pvtables.operators.joins import join_bounded, join_small
+from pvtables.functions.names import clean_name, unique_names
+from pvtables.session import save_table
 from pvtables.sources.tables import REQUIRED_COLUMNS
 
 # Typed columns of a loaded CSV row; others keep their text.
@@ -30,12 +30,18 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every file under ``path`` as (file_name, line_no, line).
+    """Lines of every file under ``path`` as (file_name, line_no, line)."""
+    return _numbered_lines(spark, path)[0]
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """All lines with their numbers, and the first line of each file.
 
     Files are split across tasks as usual.  Within a split the scan yields
     lines in order, so a line's number is its position in the split plus the
-    lines of the earlier splits of the same file, found from one small
-    aggregate per split.  Compressed files are read like plain ones.  Files of
+    lines of the earlier splits of the same file.  These are counted in a first
+    pass, which also finds the headers; its result, one row per split, is saved.
+    Compressed files are read like plain ones.  Files of
     the same name in different folders go by their whole path instead.
     """
     raw = spark.read.text(path).select(
@@ -45,7 +51,9 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("_path", "_block", "file_name").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
+    splits = raw.groupBy("_path", "_block", "file_name").agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"), F.min_by("line", "_pos").alias("_first_line")
+    )
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     same_name = Window.partitionBy("file_name")
     unique = F.min("_path").over(same_name) == F.max("_path").over(same_name)
@@ -53,24 +61,24 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
         "_path",
         "_block",
         "_first",
+        "_first_line",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         F.when(unique, F.col("file_name")).otherwise(F.col("_path")).alias("_file"),
     )
-    # A split is one file's share of one scan partition, so there are at most
-    # as many splits as partitions plus files: a bound known before any job.
-    bound = raw.rdd.getNumPartitions() + len(raw.inputFiles())
-    numbered = join_bounded(raw, offsets, ["_path", "_block"], bound)
+    offsets = save_table(spark, offsets, "file_splits")
+    numbered = raw.join(offsets.drop("_first_line"), ["_path", "_block"])
     line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
-    return numbered.select(F.col("_file").alias("file_name"), line_no.alias("line_no"), "line")
+    lines = numbered.select(F.col("_file").alias("file_name"), line_no.alias("line_no"), "line")
+    first = offsets.where("_offset = 0").select(F.col("_file").alias("file_name"), F.lit(1).cast("long").alias("line_no"), F.col("_first_line").alias("line"))
+    return lines, first
 
 
 def header_columns(lines: DataFrame) -> DataFrame:
     """One row per file and header field: position, raw name, clean name."""
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.posexplode(header_names(split_fields("line"))).alias("position", "raw_name")
-    )
-    headers = headers.select("file_name", (F.col("position") + 1).cast("int").alias("position"), "raw_name")
-    return dedupe_names(headers.withColumn("clean_name", clean_name("raw_name")), ["file_name"], "clean_name", "position")
+    headers = lines.where(F.col("line_no") == 1).select("file_name", header_names(split_fields("line")).alias("raw"))
+    names = F.arrays_zip(F.col("raw").alias("raw_name"), unique_names(F.transform("raw", clean_name)).alias("clean_name"))
+    fields = headers.select("file_name", F.posexplode(names).alias("position", "field"))
+    return fields.select("file_name", (F.col("position") + 1).cast("int").alias("position"), "field.raw_name", "field.clean_name")
 
 
 def schema_check(headers: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -106,15 +114,18 @@ def _typed(name: str, raw):
     return value
 
 
-def ingest_lines(lines: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> CsvDelivery:
+def ingest_lines(lines: DataFrame, required: list[str] = REQUIRED_COLUMNS, first_lines: DataFrame | None = None) -> CsvDelivery:
     """Parse numbered CSV lines into typed AE rows and a quarantine.
 
     Line 1 of each file is its header.  Blank lines are skipped.  A line with
     an unclosed quote, or with another number of fields than its header, goes
     to the quarantine; files lacking a required column are not loaded (see
     ``schema``).  Every other line becomes one row, repeats kept.
+
+    The headers, taken from ``first_lines`` where these are known already, are
+    saved, so that the join with them is planned by their size.
     """
-    headers = header_columns(lines)
+    headers = save_table(lines.sparkSession, header_columns(lines if first_lines is None else first_lines), "headers")
     schema = schema_check(headers, required)
     layout = headers.groupBy("file_name").agg(
         F.array_sort(F.collect_list(F.struct("position", "clean_name"))).alias("_cols")
@@ -122,7 +133,7 @@ def ingest_lines(lines: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> Cs
     layout = layout.join(schema.select("file_name", "n_columns", "ok"), "file_name")
 
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    data = join_small(data.withColumn("_fields", split_fields("line")), layout, "file_name")
+    data = data.withColumn("_fields", split_fields("line")).join(layout, "file_name")
     reason = (
         F.when(has_unclosed_quote(F.col("_fields")), F.lit("unclosed_quote"))
         .when(F.size("_fields") != F.col("n_columns"), F.lit("field_count"))
@@ -136,8 +147,13 @@ def ingest_lines(lines: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> Cs
 
 
 def read_csv_deliveries(spark: SparkSession, path: str) -> CsvDelivery:
-    """Load a folder (or glob) of delivered CSV files."""
-    return ingest_lines(number_lines(spark, path))
+    """Load a folder (or glob) of delivered CSV files.
+
+    The files are read twice: once to number their lines, and once for the
+    numbered lines, which are saved for whatever is asked of them.
+    """
+    lines, first_lines = _numbered_lines(spark, path)
+    return ingest_lines(save_table(spark, lines, "csv_lines"), first_lines=first_lines)
 
 
 def delivery_summary(delivery: CsvDelivery, delivered_at: DataFrame | None = None) -> DataFrame:

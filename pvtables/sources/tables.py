@@ -33,7 +33,7 @@ REQUIRED_COLUMNS = [
     "severity_label",
 ]
 
-CSV_ENDINGS = (".csv", ".csv.gz")
+CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 AE_TABLE = "ae_records"
 CSV_LINES_TABLE = "ae_csv_lines"
@@ -67,18 +67,24 @@ def require_columns(df: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> Da
 
 
 def ae_input(spark: SparkSession, source, source_format: str | None = None) -> DataFrame:
+    """The AE rows of a report's input; see :func:`ae_source`."""
+    return ae_source(spark, source, source_format)[0]
+
+
+def ae_source(spark: SparkSession, source, source_format: str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Resolve a report's input: a DataFrame, a Parquet path or a CSV folder.
 
+    Returns the AE rows and, for CSV files, the lines that could not be read.
     Anything else is a ``TypeError``.  ``source_format`` ("csv" or "parquet")
-    says how to read a path; without it a path ending in ``.csv`` or ``.csv.gz``, or a local
-    folder holding such files, is read as delivered CSV files, each with its
+    says how to read a path; without it a path ending in ``.csv``, ``.csv.gz`` or
+    ``.csv.bz2``, or a folder holding such files, is read as delivered CSV files, each with its
     own header, and any other path as Parquet.
     """
     if isinstance(source, DataFrame):
-        return require_columns(_snake_case_columns(source))
+        return require_columns(_snake_case_columns(source)), None
     if isinstance(source, (str, os.PathLike)):
         path = os.fspath(source)
-        is_csv = _is_csv_path(path) if source_format is None else source_format.lower() == "csv"
+        is_csv = _is_csv_path(spark, path) if source_format is None else source_format.lower() == "csv"
         if is_csv:
             from pvtables.sources.csvfiles import read_csv_deliveries
 
@@ -87,8 +93,8 @@ def ae_input(spark: SparkSession, source, source_format: str | None = None) -> D
             if unusable:
                 named = "; ".join(f"{r.file_name} lacks {', '.join(r.missing_columns)}" for r in unusable)
                 raise ValueError(f"delivered files lack required column(s): {named}")
-            return require_columns(delivery.records)
-        return require_columns(_snake_case_columns(spark.read.parquet(path)))
+            return require_columns(delivery.records), delivery.quarantine
+        return require_columns(_snake_case_columns(spark.read.parquet(path))), None
     raise TypeError(
         f"AE input must be a DataFrame or a path to AE data, not {type(source).__name__}"
     )
@@ -109,9 +115,9 @@ def _snake_case_columns(df: DataFrame) -> DataFrame:
     return clean_column_names(df)
 
 
-def _is_csv_path(path: str) -> bool:
+def _is_csv_path(spark: SparkSession, path: str) -> bool:
+    """Whether a path is, or holds, CSV files; Spark lists them, so any of its file systems will do."""
     if path.lower().endswith(CSV_ENDINGS):
         return True
-    if os.path.isdir(path):
-        return any(n.lower().endswith(CSV_ENDINGS) for n in os.listdir(path))
-    return False
+    # Only the names are used; no file is read.
+    return any(name.lower().endswith(CSV_ENDINGS) for name in spark.read.format("binaryFile").load(path).inputFiles())

@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -83,35 +85,54 @@ def start_query(writer, run: StreamRun, until_done: bool = True):
     return handle
 
 
-def merge_into_snapshot(spark: SparkSession, changed: DataFrame, path: str, key: list[str], buckets: int) -> list[int]:
-    """Upsert rows into a Parquet snapshot partitioned into hash buckets.
+def read_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The rows of a snapshot as its newest finished batch left it, or as it was before a batch; None if there are none.
 
-    Only the buckets that ``changed`` touches are rewritten: their old rows,
+    Every batch writes the buckets that it changes to a folder of its own and
+    then names them in the table of versions.  A bucket is read from the last
+    batch that names it, so a batch that was stopped halfway is not seen.
+    """
+    try:
+        versions = spark.read.parquet(os.path.join(path, "versions"))
+    except AnalysisException:
+        return None
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    # One row per bucket.
+    newest = versions.groupBy("batch_bucket").agg(F.max("batch").alias("batch")).collect()
+    if not newest:
+        return None
+    of_batch: dict[int, list[int]] = {}
+    for row in newest:
+        of_batch.setdefault(row.batch, []).append(row.batch_bucket)
+    current = reduce(or_, ((F.col("_batch") == batch) & F.col("_bucket").isin(held) for batch, held in of_batch.items()))
+    return spark.read.parquet(os.path.join(path, "rows")).where(current).drop("_batch")
+
+
+def merge_into_snapshot(spark: SparkSession, changed: DataFrame, path: str, key: list[str], buckets: int, batch: int) -> list[int]:
+    """Upsert rows into a snapshot of hash buckets; see :func:`read_snapshot`.
+
+    Only the buckets that ``changed`` touches are written anew: their old rows,
     minus the keys that changed, plus the changed rows.  ``changed`` carries
-    whole new values (not increments), so applying a batch twice leaves the
-    same snapshot.  Returns the touched buckets.
+    whole new values (not increments), so a batch that is run again leaves the
+    same snapshot.  Nothing of earlier batches is overwritten.  Returns the
+    touched buckets.
     """
     bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
     changed = changed.withColumn("_bucket", bucket)
     touched = [r[0] for r in changed.select("_bucket").distinct().collect()]
     if not touched:
         return []
-    try:
-        held = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
-    except AnalysisException:
-        held = None
+    held = read_snapshot(spark, path, before=batch)
     if held is None:
         rows = changed
     else:
+        held = held.where(F.col("_bucket").isin(touched))
         cond = [held[k].eqNullSafe(changed[k]) for k in key]
         rows = held.join(changed, cond, "left_anti").unionByName(changed.select(*held.columns))
-    (
-        rows.repartition("_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
+    rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(os.path.join(path, "rows", f"_batch={batch}"))
+    named = spark.createDataFrame([(batch, b) for b in touched], "batch long, batch_bucket int")
+    named.coalesce(1).write.mode("append").parquet(os.path.join(path, "versions"))
     return touched
 
 
@@ -137,12 +158,12 @@ def summaries_stream(stream: DataFrame, run: StreamRun, names=tuple(SUMMARIES),
         # the length of this batch only.
         changed = changed.persist()
         try:
-            touched = merge_into_snapshot(spark, changed, snapshot, key, buckets)
+            touched = merge_into_snapshot(spark, changed, snapshot, key, buckets, batch_id)
         finally:
             changed.unpersist()
         if not touched:
             return
-        reduced = spark.read.parquet(snapshot).drop("_bucket")
+        reduced = read_snapshot(spark, snapshot).drop("_bucket")
         cohorts = collect_cohorts(reduced, validate=False)
         for name in names:
             SUMMARIES[name](reduced, cohorts).write.mode("overwrite").parquet(run.table(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pvtables.functions.csvtext import has_unclosed_quote, split_fields
+from pvtables.plans.report import build_report, write_report
 from pvtables.sources.csvfiles import ingest_lines, number_lines, read_csv_deliveries
 from pvtables.sources.tables import REQUIRED_COLUMNS, ae_input
 
@@ -142,3 +144,21 @@ def test_files_of_one_name_in_two_folders_keep_their_own_headers(spark):
     delivery = read_csv_deliveries(spark, os.path.join(folder, "*"))
     assert sorted(r.subject_id for r in delivery.records.collect()) == ["S001", "T001"]
     assert delivery.quarantine.isEmpty()
+
+
+def test_a_report_reads_the_files_twice_and_keeps_what_it_rejects(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with bz2.open(os.path.join(folder, "a.csv.bz2"), "wt", encoding="utf-8") as fh:
+        fh.write("\n".join([HEADER_A, *map(_row_a, range(1, 30)), "cut,short"]) + "\n")
+    delivery = read_csv_deliveries(spark, folder)
+    # What is asked of a delivery reads the saved lines, no longer the files.
+    for table in (delivery.records, delivery.quarantine, delivery.schema):
+        assert not any(folder in name for name in table.inputFiles())
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = build_report(spark, folder)
+    paths = write_report(report, out)
+    assert sorted(paths) == ["rejected_lines", "table_1", "table_2", "table_3", "table_4"]
+    rejected = spark.read.parquet(paths["rejected_lines"]).collect()
+    assert [(r.file_name, r.line_no, r.line, r.reason) for r in rejected] == [("a.csv.bz2", 31, "cut,short", "field_count")]
+    for name, table in report.tables().items():
+        assert spark.read.parquet(paths[name]).count() == table.count() > 0

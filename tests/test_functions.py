@@ -59,6 +59,8 @@ def test_rounding_matches_a_brute_force_rule(spark):
         (["# of doses"], ["number_of_doses"]),
         (["1st dose"], ["x1st_dose"]),
         (["PT", "pt", "Pt"], ["pt", "pt_2", "pt_3"]),
+        (["PT", "pt", "pt_2"], ["pt", "pt_2", "pt_2_2"]),
+        (["pt 2", "PT", "pt", "pt"], ["pt_2", "pt", "pt_3", "pt_4"]),
         (["GROUP LABEL", "startDate", "Start.Time"], ["group_label", "start_date", "start_time"]),
     ],
 )

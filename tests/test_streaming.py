@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from compare import canon
 from pyspark.sql import functions as F
 
@@ -93,3 +94,20 @@ def test_merge_adds_later_arrivals_and_resumes_after_a_stop(spark):
     table(arrivals[3:]).withColumn(merge.MONTH, F.lit(202404)).write.mode("append").partitionBy(merge.MONTH).parquet(target)
     assert len(merge.merge_days(spark, table(arrivals), target)) == 1
     assert ids() == [1, 2, 3]
+
+
+def test_a_stopped_batch_loses_nothing(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "name string, n long")
+    held = lambda: {r.name: r.n for r in st.read_snapshot(spark, path).collect()}
+    st.merge_into_snapshot(spark, rows(("a", 1), ("b", 1), (None, 1)), path, ["name"], 2, 0)
+    with monkeypatch.context() as stopped:
+        # The run ends after the rows are written and before they are named.
+        stopped.setattr(spark, "createDataFrame", lambda *_: 1 / 0)
+        change = spark.sql("SELECT 'a' AS name, 2L AS n")
+        with pytest.raises(ZeroDivisionError):
+            st.merge_into_snapshot(spark, change, path, ["name"], 2, 1)
+    assert held() == {"a": 1, "b": 1, None: 1}
+    for _ in range(2):
+        st.merge_into_snapshot(spark, change, path, ["name"], 2, 1)
+        assert held() == {"a": 2, "b": 1, None: 1}
