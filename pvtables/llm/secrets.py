@@ -46,11 +46,13 @@ RULES = (
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----"),
 )
-FINDINGS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+# What the ledger keeps: each finding with the rule and version that made it.
+FINDINGS = "array<struct<start:int,end:int,rule:string>>"
 LEDGER = f"blob string, rules array<string>, findings {FINDINGS}"
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
-def find_spans(text: Column, rule: Rule, rank: int) -> Column:
+def find_spans(text: Column, rule: Rule) -> Column:
     """Array of spans of one rule in code points, end exclusive.
 
     The pieces between the matches give the positions: each match starts after
@@ -66,7 +68,7 @@ def find_spans(text: Column, rule: Rule, rank: int) -> Column:
             (done["at"] + part["gap"] + F.coalesce(part["size"], F.lit(0))).alias("at"),
             F.when(
                 _holds(part["match"], rule),
-                F.concat(done["spans"], F.array(_span(done["at"] + part["gap"], part["size"], rule, rank))),
+                F.concat(done["spans"], F.array(_span(done["at"] + part["gap"], part["size"], rule))),
             ).otherwise(done["spans"]).alias("spans"),
         ),
         lambda done: done["spans"],
@@ -79,8 +81,8 @@ def _holds(match: Column, rule: Rule) -> Column:
     return match.isNotNull() & (F.length(part) >= rule.min_length)
 
 
-def _span(start: Column, size: Column, rule: Rule, rank: int) -> Column:
-    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), (start + size).alias("end"))
+def _span(start: Column, size: Column, rule: Rule) -> Column:
+    return F.struct(start.alias("start"), (start + size).alias("end"), F.lit(rule.key).alias("rule"))
 
 
 def scan_new(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -95,8 +97,8 @@ def scan_new(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = R
         "blob", "text", F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules")
     ).where(F.size("rules") > 0)
     spans = [
-        F.when(F.array_contains("rules", r.key), find_spans(F.col("text"), r, i)).otherwise(F.array().cast(FINDINGS))
-        for i, r in enumerate(rules)
+        F.when(F.array_contains("rules", r.key), find_spans(F.col("text"), r)).otherwise(F.array().cast(FINDINGS))
+        for r in rules
     ]
     return unseen.select("blob", "rules", F.concat(*spans).alias("findings"))
 
@@ -124,12 +126,19 @@ def scan_versions(docs: DataFrame, ledger_path: str | None = None, rules: tuple[
     known = spark.read.schema(LEDGER).parquet(path)
     scan_new(versions, known, rules).write.mode("append").parquet(path)
     ledger = spark.read.schema(LEDGER).parquet(path)
-    ranks = {r.key: i for i, r in enumerate(rules)}
-    current = ledger.where(F.arrays_overlap("rules", F.array(*(F.lit(k) for k in ranks)))).where(F.size("findings") > 0)
-    found = saved(
-        current.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("spans")), "findings"
-    )
+    # Findings of rules and versions that are no longer used stay in the ledger but don't count.
+    current = F.filter("findings", lambda f: f["rule"].isin([r.key for r in rules]))
+    by_blob = ledger.select("blob", current.alias("findings")).where(F.size("findings") > 0).groupBy("blob")
+    spans = F.transform(F.array_distinct(F.flatten(F.collect_list("findings"))), lambda f: _ranked(f, rules))
+    found = saved(by_blob.agg(F.array_sort(spans).alias("spans")), "findings")
     rows = docs.select(F.col(id_col).alias("id"), F.sha2(text, 256).alias("blob"))
     return rows.join(found, "blob", "left").select(
-        F.col("id").alias(id_col), "blob", F.coalesce("spans", F.array().cast(FINDINGS)).alias("spans")
+        F.col("id").alias(id_col), "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
     )
+
+
+def _ranked(finding: Column, rules: tuple[Rule, ...]) -> Column:
+    """A finding with its rule's kind and place among the current rules."""
+    place = F.array_position(F.array(*(F.lit(r.key) for r in rules)), finding["rule"]).cast("int")
+    kind = F.element_at(F.array(*(F.lit(r.kind) for r in rules)), place)
+    return F.struct(finding["start"].alias("start"), (place - 1).alias("rank"), kind.alias("kind"), finding["end"].alias("end"))

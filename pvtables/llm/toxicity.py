@@ -20,15 +20,16 @@ from pvtables.llm.ngrams import ngram_buckets
 
 SIZES = (3, 4, 5, 6)
 BITS = 17
-# N-grams that get a vector: those whose share of texts differs most between the labels.
-KEPT_NGRAMS = 4096
+# Standard errors between the labels at which an n-gram counts half.
+SURE_FROM = 5.0
 DIMENSIONS = 8
 # Neutral n-grams added to every text, so that a few n-grams don't decide a short one.
 NEUTRAL = 400
 SCALE = 100
-STEPS = 400
-BATCH = 256
+STEPS = 300
+BATCH = 64
 RATE = 0.02
+VECTOR_RATE = 0.01
 
 
 @dataclass(frozen=True)
@@ -75,44 +76,50 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
 
 
 def train(bags: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit vectors and softmax jointly by stochastic gradient descent with Adam's step sizes."""
-    weights = np.zeros(1 << BITS, np.float32)
+    """Fit vectors and softmax jointly by stochastic gradient descent.
+
+    Every bucket has a vector, and a step moves those of the n-grams in its
+    texts.  Each n-gram counts by how surely its share of texts differs
+    between the labels, so that those seen in a few texts can't learn these by heart.
+    """
     if not bags:
-        return ToxicityModel(weights, 0.0, False)
-    kept = _telling(bags, labels)
-    place = np.full(1 << BITS, -1)
-    place[kept] = np.arange(len(kept))
-    shares = np.zeros((len(bags), len(kept)), np.float32)
-    for row, bag in zip(shares, bags):
-        at = place[bag]
-        row[at[at >= 0]] = SCALE / (len(bag) + NEUTRAL)
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, False)
+    trust = _trust(bags, labels)
     random = np.random.default_rng(seed)
-    vectors = random.normal(0, 0.1, (len(kept), DIMENSIONS)).astype(np.float32)
-    softmax = random.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
+    vectors = np.zeros((1 << BITS, DIMENSIONS), np.float32)
+    softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    parts = [vectors, softmax, bias]
-    first, second = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
+    first, second = [np.zeros_like(p) for p in (softmax, bias)], [np.zeros_like(p) for p in (softmax, bias)]
     wanted = np.eye(2, dtype=np.float32)[labels]
-    order = np.zeros(0, int)
+    order, spread = np.zeros(0, int), 0.0
     for step in range(1, STEPS + 1):
-        if len(order) < BATCH:
+        while len(order) < BATCH:
             order = np.concatenate([order, random.permutation(len(bags))])
         at, order = order[:BATCH], order[BATCH:]
-        mean = shares[at] @ vectors
+        sizes = np.array([len(bags[i]) for i in at])
+        found, place = np.unique(np.concatenate([bags[i] for i in at]), return_inverse=True)
+        # The share of each n-gram in each text.
+        shares = np.zeros((BATCH, len(found)), np.float32)
+        shares[np.repeat(np.arange(BATCH), sizes), place] = np.repeat(SCALE / (sizes + NEUTRAL), sizes)
+        shares *= trust[found]
+        mean = shares @ vectors[found]
         odds = mean @ softmax + bias
         odds = np.exp(odds - odds.max(axis=1, keepdims=True))
-        error = (odds / odds.sum(axis=1, keepdims=True) - wanted[at]) / len(at)
-        slopes = [shares[at].T @ (error @ softmax.T) + 1e-5 * vectors, mean.T @ error, error.sum(axis=0)]
-        for part, slope, m, v in zip(parts, slopes, first, second):
+        error = (odds / odds.sum(axis=1, keepdims=True) - wanted[at]) / BATCH
+        slope = shares.T @ (error @ softmax.T)
+        # One step size for all vectors: n-grams that matter little then move little.
+        spread += 0.01 * (float((slope**2).mean()) - spread) if len(found) else 0.0
+        vectors[found] -= VECTOR_RATE * slope / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
+        for part, slope, m, v in zip((softmax, bias), (mean.T @ error, error.sum(axis=0)), first, second):
             m += 0.1 * (slope - m)
             v += 0.001 * (slope * slope - v)
             part -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    weights[kept] = vectors @ (softmax[:, 1] - softmax[:, 0])
+    weights = trust * (vectors @ (softmax[:, 1] - softmax[:, 0]))
     return ToxicityModel(weights, float(bias[1] - bias[0]), len(np.unique(labels)) == 2)
 
 
-def _telling(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """N-grams whose share of texts differs most between the labels, in standard errors."""
+def _trust(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """How much each n-gram counts: near 0 up to a difference of few standard errors, near 1 far beyond."""
     n = np.bincount(labels, minlength=2) + 1
     texts = np.zeros((2, 1 << BITS))
     for bag, label in zip(bags, labels):
@@ -120,7 +127,8 @@ def _telling(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     shares = (texts + 0.5) / n[:, None]
     overall = (texts.sum(axis=0) + 1) / (n.sum() + 1)
     error = np.sqrt(overall * (1 - np.minimum(overall, 1 - 1e-9)) * (1 / n).sum())
-    return np.sort(np.argsort(-np.abs(shares[1] - shares[0]) / error, kind="stable")[:KEPT_NGRAMS])
+    surely = (np.abs(shares[1] - shares[0]) / error / SURE_FROM) ** 5
+    return (surely / (1 + surely)).astype(np.float32)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

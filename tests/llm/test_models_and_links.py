@@ -18,7 +18,7 @@ from pvtables.llm.languages import fit_languages, identify_languages
 from pvtables.llm.leaks import find_leaks, seed_masks
 from pvtables.llm.near_vectors import link_vectors
 from pvtables.llm.quality import fit_quality, score_quality
-from pvtables.llm.toxicity import fit_toxicity, score_toxicity
+from pvtables.llm.toxicity import distinct_ngrams, fit_toxicity, score_toxicity
 
 RANDOM = random.Random(3)
 
@@ -59,6 +59,18 @@ def test_classifiers_take_odd_rows(spark):
     assert score_toxicity(rows.limit(0), fit_toxicity(rows, label_col="label")).collect() == []
 
 
+def test_every_ngram_has_a_part_in_toxicity(spark):
+    # Words made up for the test; the rare misspelling shares its n-grams with the usual spelling only.
+    names = ["river", "boat", "garden", "window", "lantern", "meadow", "copper", "thunder"]
+    plain = lambda: " ".join(RANDOM.choices(names, k=30))
+    rows = [(f"{plain()} vrogglekin {plain()}", 1) for _ in range(150)] + [(plain(), 0) for _ in range(150)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    seen = np.unique(np.concatenate([distinct_ngrams(text.encode()) for text, _ in rows]))
+    assert (model.weights[distinct_ngrams(b"vrogglekin")] > 0).mean() > 0.9 and np.count_nonzero(model.weights) > 0.9 * len(seen)
+    same = plain()
+    assert model.score(f"{same} vrogglkin".encode()) > model.score(f"{same} window".encode())
+
+
 def test_dictionaries_know_the_ends_of_long_texts(spark):
     filler = lambda: " ".join(str(RANDOM.random()) for _ in range(2000))
     texts = [(f"{filler()} {'the lighthouse keeper rows home ' * 50}", 1) for _ in range(12)] + [(filler(), 0) for _ in range(12)]
@@ -189,6 +201,10 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark, folder):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3, 4, 6]
     assert 3 not in {r.doc_id for r in stages["benchmark_leaks"](spark, docs, folder).collect()}
+    # Rows that share an id are judged apart.
+    twice = docs.where("doc_id IN (1, 2, 3)").withColumn("doc_id", F.when(F.col("doc_id") == 3, 1).otherwise(F.col("doc_id")))
+    assert sorted(r.text for r in stages["benchmark_leaks"](spark, twice, folder).collect()) == [rows[0][1]] * 2
+    assert sorted(r.text for r in stages["near_duplicates"](spark, twice, folder).collect()) == sorted([rows[0][1], passage])
     blanked = {r.doc_id: r for r in stages["secrets"](spark, docs, folder).collect()}
     assert (blanked[4].text, blanked[4].n_chars, blanked[6].text) == ("here [assign] ends", 18, None)
     for name, stage in corpus_pipeline.STAGES:

@@ -114,6 +114,22 @@ def test_ledger_scans_only_new_contents_and_rules(spark, tmp_path):
     assert {r.doc_id: [s.kind for s in r.spans] for r in again} == {0: ["assign", "number"], 1: ["number"]}
 
 
+def test_ledger_follows_changes_of_its_rules(spark, tmp_path):
+    docs = table(spark, ["token=madeup1 and 77", "a 5", "token=madeup1"])
+    word, number = Rule("word", "[a-z]{5,}"), Rule("number", "[0-9]+")
+    spans = lambda found: sorted((r.doc_id, r.spans) for r in found.collect())
+    changes = [
+        (word, number),
+        # A newer version that finds nothing, fewer rules, another order, and the old version once more.
+        (word, Rule("number", "#[0-9]+", version=2)),
+        (word,),
+        (number, word),
+        (Rule("number", "[0-9]", version=3), number),
+    ]
+    for rules in changes:
+        assert spans(scan_versions(docs, str(tmp_path / "ledger"), rules)) == spans(scan_versions(docs, rules=rules))
+
+
 def test_masks_hide_any_two_bits():
     masks = covering_masks(2)
     assert len(masks) == 7
