@@ -40,22 +40,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return scores.where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Rows with a key made of id and text, so that different texts with one id are judged apart."""
+    key = F.struct(row_key(docs, "doc_id", "text").alias("id"), F.xxhash64("text").alias("content"))
+    return docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with nearly equal fingerprints, the one with the smallest id.
 
     Of rows that are equal in id and text one stays.  A row without an id is
     known by its text instead.
     """
-    rows = docs.select(row_key(docs, "doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"))
+    rows = _keyed(docs)
     groups = near_duplicates(rows.select("key", "row.text"), id_col="key")
     first = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
-    kept = rows.join(first, "key", "left_semi").withColumn("content", F.xxhash64("row.text"))
-    return kept.dropDuplicates(["key", "content"]).select("row.*")
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    rows = docs.select(row_key(docs, "doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"))
+    rows = _keyed(docs)
     leaks = find_leaks(rows.select("key", "row.text"), read_table(spark, tables_dir, "benchmark"), id_col="key")
     return rows.join(leaks.select("key").distinct(), "key", "left_anti").select("row.*")
 
