@@ -17,14 +17,16 @@ that is sent to the executors.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -39,8 +41,8 @@ MARK = "▁"
 # White space before a space: such a space does not start a new word.
 SPACE_RUN = re.compile(r"\s ")
 WORD_START = re.compile(r"(?<=\S)(?= )")
-# Words that a Python worker remembers, about 200 MB.
-MAX_CACHED_WORDS = 400_000
+# Words that a Python worker remembers, about 160 MB.
+MAX_CACHED_WORDS = 800_000
 WORDS_AT_A_TIME = 5_000
 SLICE_BYTES = 4 << 20
 
@@ -56,15 +58,42 @@ def _visible_bytes() -> dict[str, int]:
 
 
 @dataclass(frozen=True)
-class Word:
-    """A word with the space before it, cut by both tokenizers."""
+class Words:
+    """Distinct words, each with the space before it, cut by both tokenizers.
+
+    The tokens of all words stand in two arrays.  ``first_ends`` and ``second_ends``
+    tell behind which tokens the groups end.
+    """
+
+    first: np.ndarray
+    second: np.ndarray
+    n_first: np.ndarray
+    n_second: np.ndarray
+    n_groups: np.ndarray
+    first_ends: np.ndarray
+    second_ends: np.ndarray
+
+    @property
+    def links(self) -> np.ndarray:
+        """The pair of ids at the end of each group, as one number."""
+        return self.first[self.first_ends - 1] << 32 | self.second[self.second_ends - 1]
+
+    def groups(self) -> pa.Array:
+        """The groups of each word as text: ids of the first tokenizer, a bar, those of the second, and semicolons between."""
+        sides = [_joined(_texts(ids), ends, ",") for ids, ends in ((self.first, self.first_ends), (self.second, self.second_ends))]
+        return _joined(pc.binary_join_element_wise(*sides, "|"), np.cumsum(self.n_groups), ";")
+
+
+def _texts(ids: np.ndarray) -> pa.Array:
+    """Ids as text, each different one written once."""
+    known, places = np.unique(ids, return_inverse=True)
+    return pa.array(known).cast(pa.string()).take(pa.array(places))
 
-    n_first: int
-    n_second: int
-    # Ids of each group: those of the first tokenizer, a bar, those of the second; groups are set apart by semicolons.
-    groups: str
-    # The pair of ids at the end of each group, as 64-bit integers.
-    links: bytes
+
+def _joined(texts: pa.Array, ends: np.ndarray, mark: str) -> pa.Array:
+    """Stretches of texts, given by their ends, each put together."""
+    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), mark)
 
 
 class Aligner:
@@ -84,13 +113,17 @@ class Aligner:
         self.second = SentencePieceProcessor(model_proto=model)
         visible = _visible_bytes()
         vocabulary = self.first.get_vocab(with_added_tokens=False)
-        self.first_sizes = {i: len(token) for token, i in vocabulary.items() if all(c in visible for c in token)}
+        self.first_sizes = np.zeros(self.first.get_vocab_size() + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.first_sizes[i] = len(token) if all(c in visible for c in token) else 0
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)
         ]
+        self.second_sizes = np.array([len(p) for p in self.second_bytes], np.int64)
         self.by_word = not any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces)
-        self.words: dict[str, Word | None] = {}
+        # Ids of each word as packed 32-bit integers.
+        self.words: dict[str, tuple[bytes, bytes]] = {}
 
     def cut(self, text: str) -> list[str]:
         """The words of a text, each without the space before it; the text counts as if it began with one."""
@@ -102,34 +135,38 @@ class Aligner:
             return text.split(" ")
         return [word[1:] for word in WORD_START.split(" " + text)]
 
-    def learn(self, words: Iterable[str]) -> list[Word | None]:
-        """Each word's alignment; None if a tokenizer does not keep its bytes."""
-        words = list(words)
+    def tokens(self, words: list[str]) -> list[tuple[bytes, bytes]]:
+        """Each word's ids from both tokenizers."""
         if len(self.words) > MAX_CACHED_WORDS:
             self.words = {}
-        new = [w for w in words if w not in self.words]
+        held = self.words
+        new = [w for w in words if w not in held]
         for lo in range(0, len(new), WORDS_AT_A_TIME):
             part = new[lo : lo + WORDS_AT_A_TIME]
             firsts = self.first.encode_batch_fast([" " + w for w in part], add_special_tokens=False)
             for word, first, second in zip(part, firsts, self.second.encode(part, num_threads=1)):
                 # A lone space at the end of a text is the only empty word.
-                self.words[word] = self._align(word, first.ids, second if word else [self.second.piece_to_id(MARK)])
-        return [self.words[w] for w in words]
-
-    def _align(self, word: str, first: list[int], second: list[int]) -> Word | None:
-        whole = f" {word}".encode()
-        ends = dict(zip(accumulate(self.first_sizes.get(i, 0) for i in first), range(len(first))))
-        if b"".join(self.second_bytes[i] for i in second) != whole or next(reversed(ends)) != len(whole):
-            return None
-        groups, links, a, b, at = [], [], 0, 0, 0
-        for k, token in enumerate(second):
-            at += len(self.second_bytes[token])
-            if at in ends:
-                end = ends[at] + 1
-                groups.append(f"{','.join(map(str, first[a:end]))}|{','.join(map(str, second[b : k + 1]))}")
-                links.append(first[end - 1] << 32 | token)
-                a, b = end, k + 1
-        return Word(len(first), len(second), ";".join(groups), np.array(links, np.int64).tobytes())
+                second = second if word else [self.second.piece_to_id(MARK)]
+                held[word] = array("i", first.ids).tobytes(), array("i", second).tobytes()
+        return [held[w] for w in words]
+
+    def keeps(self, words: list[str], tokens: list[tuple[bytes, bytes]]) -> bool:
+        """Whether both tokenizers keep the bytes of the words, whose tokens are given."""
+        first, second = (np.frombuffer(b"".join(side), np.int32) for side in (zip(*tokens) if tokens else ((), ())))
+        whole = "".join(f" {w}" for w in words).encode()
+        return b"".join(map(self.second_bytes.__getitem__, second.tolist())) == whole and int(self.first_sizes[first].sum()) == len(whole)
+
+    def align(self, tokens: list[tuple[bytes, bytes]]) -> Words:
+        """Align words whose bytes are kept.  Laid end to end, both sides of all words have the same length."""
+        firsts, seconds = zip(*tokens) if tokens else ((), ())
+        first, second = (np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in (firsts, seconds))
+        n_first, n_second = (np.array([len(ids) // 4 for ids in side], np.int64) for side in (firsts, seconds))
+        ends, others = np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second])
+        place = np.searchsorted(others, ends)
+        together = others[np.minimum(place, len(others) - 1)] == ends if len(others) else np.zeros(0, bool)
+        first_ends, second_ends = np.flatnonzero(together) + 1, place[together] + 1
+        n_groups = np.diff(np.searchsorted(first_ends, np.concatenate([[0], np.cumsum(n_first)]), side="right"))
+        return Words(first, second, n_first, n_second, n_groups, first_ends, second_ends)
 
 
 @lru_cache(maxsize=1)
@@ -156,28 +193,39 @@ class LinkCounts:
         return counts, highest
 
 
-def _aligned_slices(aligner: Aligner, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[Word | None]]]:
-    """Batches with the places of each text's words in a list of the batch's distinct words."""
-    for batch in text_slices(batches, "text", SLICE_BYTES):
-        places: dict[str, int] = {}
-        texts = [
-            np.array([places.setdefault(word, len(places)) for word in aligner.cut(text or "")], np.int64)
-            for text in batch.column("text").to_pylist()
-        ]
-        words = aligner.learn(places)
-        yield batch, _without_changed_texts(texts, words), words
+@dataclass(frozen=True)
+class Slice:
+    """Some rows: the places of their texts' words among the distinct ones, and where each text ends."""
 
+    rows: pa.RecordBatch
+    places: np.ndarray
+    ends: np.ndarray
+    words: Words
 
-def _without_changed_texts(texts: list[np.ndarray], words: list[Word | None]) -> list[np.ndarray]:
-    """Texts, where one of whose bytes a tokenizer changed has no words."""
-    changed = np.array([w is None for w in words], bool)
-    return [t[:0] if changed[t].any() else t for t in texts] if changed.any() else texts
+    def sums(self, per_word: np.ndarray) -> pa.Array:
+        """A number of each word added up for every text."""
+        return pa.array(np.diff(_running(per_word[self.places])[np.concatenate([[0], self.ends])]))
 
 
-def _links(words: list[Word | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All links of the words in one array, and how many each word has."""
-    packed = [w.links if w else b"" for w in words]
-    return np.frombuffer(b"".join(packed), np.int64), np.array([len(p) // 8 for p in packed], np.int64)
+def _running(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+
+
+def _aligned_slices(aligner: Aligner, batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
+    """Align the texts of a task, some at a time.  Those that a tokenizer changes have no words."""
+    for batch in text_slices(batches, "text", SLICE_BYTES):
+        known: dict[str, int] = {}
+        texts = [[known.setdefault(word, len(known)) for word in aligner.cut(text or "")] for text in batch.column("text").to_pylist()]
+        words = list(known)
+        tokens = aligner.tokens(words)
+        if not aligner.keeps(words, tokens):
+            changed = {i for i, word in enumerate(words) if not aligner.keeps([word], [tokens[i]])}
+            texts = [[] if changed.intersection(text) else text for text in texts]
+            # The other words get new places.
+            used = {i: place for place, i in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
+            texts, tokens = [[used[i] for i in text] for text in texts], [tokens[i] for i in used]
+        places = np.fromiter(chain.from_iterable(texts), np.int64)
+        yield Slice(batch, places, np.cumsum([len(text) for text in texts]), aligner.align(tokens))
 
 
 def count_links(rows: DataFrame, definition: str, model: bytes) -> LinkCounts:
@@ -186,15 +234,14 @@ def count_links(rows: DataFrame, definition: str, model: bytes) -> LinkCounts:
     def count(batches):
         """Each task's own counts."""
         totals: dict[int, int] = {}
-        for _, texts, words in _aligned_slices(worker_aligner(definition, model), batches):
-            times = np.bincount(np.concatenate([np.zeros(0, np.int64), *texts]), minlength=len(words))
-            links, sizes = _links(words)
-            pairs, at = np.unique(links, return_inverse=True)
-            for pair, n in zip(pairs.tolist(), np.bincount(at, np.repeat(times, sizes), len(pairs)).astype(np.int64).tolist()):
+        for part in _aligned_slices(worker_aligner(definition, model), batches):
+            times = np.repeat(np.bincount(part.places, minlength=len(part.words.n_groups)), part.words.n_groups)
+            pairs, at = np.unique(part.words.links, return_inverse=True)
+            for pair, n in zip(pairs.tolist(), np.bincount(at, times, len(pairs)).astype(np.int64).tolist()):
                 totals[pair] = totals.get(pair, 0) + n
         yield pa.RecordBatch.from_pydict({"pair": pa.array(totals.keys(), pa.int64()), "n": pa.array(totals.values(), pa.int64())})
 
-    partial = saved(rows.select("text").mapInArrow(count, "pair long, n long").where("n > 0"), "links")
+    partial = saved(rows.select("text").mapInArrow(count, "pair long, n long"), "links")
     pairs = PerfectHash(partial.select("pair").distinct().toArrow().column("pair").to_numpy())
 
     def add_up(batches):
@@ -235,22 +282,23 @@ def align_documents(docs: DataFrame, tokenizer_file: str, piece_file: str, id_co
     counted = count_links(rows, definition, model)
 
     def align(batches):
-        for batch, texts, words in _aligned_slices(worker_aligner(definition, model), batches):
-            links, sizes = _links(words)
-            counts, highest = counted.look_up(links)
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            per_word = {
-                "n_first": np.array([w.n_first if w else 0 for w in words], np.int64),
-                "n_second": np.array([w.n_second if w else 0 for w in words], np.int64),
-                "n_groups": sizes,
-                "n_links": sizes,
-                "n_best": np.diff(np.concatenate([[0], np.cumsum(highest)])[ends]),
-                "count_sum": np.diff(np.concatenate([[0], np.cumsum(counts)])[ends]),
-            }
-            groups = [w.groups if w else "" for w in words]
-            columns = {name: pa.array([int(each[t].sum()) for t in texts], pa.int64()) for name, each in per_word.items()}
-            columns["groups"] = pa.array([";".join([groups[i] for i in t.tolist()]) for t in texts], pa.string())
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), **columns})
+        for part in _aligned_slices(worker_aligner(definition, model), batches):
+            words, bounds = part.words, _running(part.words.n_groups)
+            counts, highest = counted.look_up(words.links)
+            n_groups = part.sums(words.n_groups)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": part.rows.column("id"),
+                    "n_first": part.sums(words.n_first),
+                    "n_second": part.sums(words.n_second),
+                    "n_groups": n_groups,
+                    # Both tokenizers have one token that ends where a group does.
+                    "n_links": n_groups,
+                    "n_best": part.sums(np.diff(_running(highest)[bounds])),
+                    "count_sum": part.sums(np.diff(_running(counts)[bounds])),
+                    "groups": _joined(words.groups().take(pa.array(part.places)), part.ends, ";"),
+                }
+            )
 
     numbers = ", ".join(f"{name} long" for name in ("n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum"))
     id_type = rows.schema["id"].dataType.simpleString()
