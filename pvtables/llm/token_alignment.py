@@ -16,6 +16,7 @@ that is sent to the executors.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -172,6 +173,8 @@ class Aligner:
 @lru_cache(maxsize=1)
 def worker_aligner(definition: str, model: bytes) -> Aligner:
     """The aligner of this Python worker, kept with its words between tasks."""
+    # A task has one core; more threads would take those of other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(definition, model)
 
 
