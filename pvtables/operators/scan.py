@@ -22,6 +22,13 @@ ROUNDS = 6
 SUBJECTS_AT_A_TIME = 500
 
 
+def _scattered(values: np.ndarray) -> np.ndarray:
+    """Values spread over all 64 bits."""
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ values >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (values ^ values >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+
+
 def shuffled(numbers: np.ndarray, size: int, deals: int) -> np.ndarray:
     """The places of some of ``size`` numbered things in each of several shuffles, one row per thing.
 
@@ -31,19 +38,18 @@ def shuffled(numbers: np.ndarray, size: int, deals: int) -> np.ndarray:
     """
     half = max(1, (max(size - 1, 1).bit_length() + 1) // 2)
     low = np.uint64((1 << half) - 1)
-    keys = np.arange(1, deals + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    # Every round of every shuffle has a key of its own; related keys would favour some places among few.
+    keys = _scattered(np.arange(1, ROUNDS * deals + 1, dtype=np.uint64)).reshape(ROUNDS, deals)
 
     def mix(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        for at in range(ROUNDS):
-            left, right = values >> np.uint64(half), values & low
-            mixed = (right + keys + np.uint64(at + 1)) * np.uint64(0xBF58476D1CE4E5B9)
-            mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
-            values = right << np.uint64(half) | left ^ mixed >> np.uint64(32) & low
+        for key in keys:
+            right = values & low
+            values = right << np.uint64(half) | values >> np.uint64(half) ^ _scattered(right ^ key) >> np.uint64(32) & low
         return values
 
     places = mix(np.repeat(numbers.astype(np.uint64)[:, None], deals, axis=1), keys)
     while (outside := places >= size).any():
-        places[outside] = mix(places[outside], np.broadcast_to(keys, places.shape)[outside])
+        places[outside] = mix(places[outside], keys[:, np.nonzero(outside)[1]])
     return places
 
 

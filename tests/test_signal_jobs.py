@@ -235,13 +235,55 @@ def test_class_scan(spark, tables):
         assert abs(row.p_value - p) <= 5 * math.sqrt(max(p * (1 - p), 0.001) / 1000) + 0.001
 
 
+def test_site_reporting(spark, tables):
+    events = defaultdict(set)
+    for r in tables.ae_records:
+        if r.pt is not None and r.randomisation_id is not None:
+            events[r.randomisation_id].add(r.record_id)
+    studies = defaultdict(lambda: defaultdict(list))
+    for s in set(tables.subjects):
+        study, site, number = s.subject_id.rsplit("-", 2)
+        days = max(1, (s.followed_until - s.randomised_on).days + 1)
+        studies[study][f"{study}-{site}"].append((len(events[s.randomisation_id]), days))
+    rows = {r.site: r for r in jobs.site_reporting(spark, tables.folder).collect()}
+    assert rows.keys() == {site for sites in studies.values() for site in sites}
+    rng = np.random.default_rng(5)
+    for study, sites in studies.items():
+        people = np.array([p for found in sites.values() for p in found])
+        all_events, all_days = people.sum(axis=0)
+        # The first n of a random order are n different subjects.
+        drawn = np.cumsum([rng.permutation(people) for _ in range(4000)], axis=1)
+        for site, found in sites.items():
+            row, (n, days) = rows[site], np.sum(found, axis=0)
+            assert (row.study, row.n_subjects, row.n_events, row.follow_up_days) == (study, len(found), n, days)
+            assert row.expected == pytest.approx(days * all_events / all_days)
+            sums = drawn[:, len(found) - 1]
+            p = (sums[:, 0] * days <= n * sums[:, 1]).mean()
+            assert abs(row.p_low - p) <= 5 * math.sqrt(max(p * (1 - p), 0.0005) / 1000) + 0.001
+
+
+def test_sites_of_odd_subjects(spark):
+    from pvtables.operators.sites import site_reporting
+
+    day = dt.date(2024, 1, 1)
+    # Made-up subjects: a repeated row, missing dates, ids without a site, and two studies of one site each.
+    subjects = [(1, "A-1-1", day, day), (1, "A-1-1", day, day), (2, "A-1-2", None, day), (3, "A1", day, day), (4, None, day, day), (None, "B-x-1-1", day, None)]
+    subjects = spark.createDataFrame(subjects, "randomisation_id long, subject_id string, randomised_on date, followed_until date")
+    records = spark.createDataFrame([(1, 7, "Rash"), (1, 7, "Rash"), (1, 8, None), (None, 9, "Rash")], "randomisation_id long, record_id long, pt string")
+    got = [tuple(r) for r in site_reporting(records, subjects).orderBy("site").collect()]
+    assert got == [("A", "A-1", 2, 1, 2, 1.0, 1.0), ("B-x", "B-x-1", 1, 0, 1, 0.0, 1.0)]
+    assert site_reporting(records, subjects.limit(0)).collect() == []
+
+
 def test_shuffles_use_every_place_once():
     for size in (1, 2, 5, 64, 1000):
         places = shuffled(np.arange(size), size, 300)
         assert (np.sort(places, axis=0) == np.arange(size)[:, None]).all()
-    # The first thing comes to each of five places equally often.
-    counts = np.bincount(shuffled(np.arange(1), 5, 10_000)[0].astype(int), minlength=5)
-    assert (abs(counts - 2000) < 200).all()
+    # Everything comes to each place about equally often, also among few places.
+    for size in (2, 3, 5, 9, 27, 60):
+        for places in shuffled(np.arange(size), size, 2000):
+            counts = np.bincount(places.astype(int), minlength=size)
+            assert ((counts - 2000 / size) ** 2).sum() / (2000 / size) < size - 1 + 5 * math.sqrt(2 * size)
 
 
 def test_cohort_signals(spark, tables):
