@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from pvtables.llm.batches import text_slices
 
-LEAF_CHARS = 32_768
+LEAF_CHARS = 4096
 FIRST_WINDOW_CHARS = 64
 # Tokens so near to the start of a piece may differ from those of the whole
 # text: the piece can begin inside a contraction or a special token.
@@ -44,9 +44,10 @@ WORD = re.compile(r"[^ \t\n\r]+")
 class TreeEncoder:
     """Encodes texts with a tokenizer that drops white space between words.
 
-    An encoded piece is a list of positions and a list of units.  A unit holds
-    token ids as packed 32-bit integers: those of a whole word, or a single
-    token of a word that is long or that the end of the piece may cut.
+    An encoded piece is a list of units, which hold token ids as packed 32-bit
+    integers, one unit for each word.  In a text with very long words, a unit
+    may also be a single token of a word that is long or that the end of the
+    piece may cut, and the piece has a list of their positions as well.
     """
 
     def __init__(self, definition: str, leaf_chars: int = LEAF_CHARS):
@@ -90,13 +91,38 @@ class TreeEncoder:
         return cuts
 
     def _units(self, text: str, cuts: list[int], leaves: list[list[str]]) -> list[bytes]:
-        if len(leaves) == 1 and all(len(w) <= MAX_WORD_CHARS for w in leaves[0]):
-            return [self.words[w] for w in leaves[0]]
-        pieces = [self._encode(text, lo, hi, words) for lo, hi, words in zip(cuts, cuts[1:], leaves)]
+        by_token = any(len(w) > MAX_WORD_CHARS for words in leaves for w in words)
+        if by_token:
+            pieces = [self._encode(text, lo, hi, words) for lo, hi, words in zip(cuts, cuts[1:], leaves)]
+        else:
+            pieces = [[self.words[w] for w in words] for words in leaves]
+        join = self._join if by_token else self._join_words
         while len(pieces) > 1:
-            joined = [self._join(text, *cuts[i : i + 3], *pieces[i : i + 2]) for i in range(0, len(pieces), 2)]
-            pieces, cuts = joined, cuts[::2]
-        return pieces[0][1]
+            pieces = [join(text, *cuts[i : i + 3], *pieces[i : i + 2]) for i in range(0, len(pieces), 2)]
+            cuts = cuts[::2]
+        return pieces[0][1] if by_token else pieces[0]
+
+    def _join_words(self, text: str, lo: int, seam: int, hi: int, left: list[bytes], right: list[bytes]) -> list[bytes]:
+        """Join two pieces that have one unit for each word.
+
+        Words are counted from the seam, so none needs a position.  The window may
+        cut its first and last word; the words next to these must agree.
+        """
+        size = FIRST_WINDOW_CHARS
+        while True:
+            a, b = max(lo, seam - size), min(hi, seam + size)
+            words = WORD.findall(text, a, b)
+            self._learn(set(words))
+            units = [self.words.get(w) or self._encode_word(w) for w in words]
+            n_left, n_right = len(WORD.findall(text, a, seam)), len(WORD.findall(text, seam, b))
+            i, k = (0, 0) if a == lo else (1, len(left) - n_left + 1)
+            j, m = (len(units), len(right)) if b == hi else (len(units) - 1, n_right - 1)
+            if (a == lo or n_left > 2 and units[i] == left[k]) and (b == hi or n_right > 2 and units[j - 1] == right[m - 1]):
+                return left[:k] + units[i:j] + right[m:]
+            size *= 2
+
+    def _encode_word(self, word: str) -> bytes:
+        return array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, words: set[str]) -> None:
         new = [w for w in words if len(w) <= MAX_WORD_CHARS and w not in self.words]

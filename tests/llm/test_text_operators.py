@@ -33,7 +33,7 @@ def table(spark, texts):
     return spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], SCHEMA)
 
 
-@pytest.mark.parametrize("leaf_chars", [20, 150])
+@pytest.mark.parametrize("leaf_chars", [20, 150, 700])
 def test_joined_pieces_equal_the_whole_encoding(leaf_chars):
     with open(tokenizer_file(), encoding="utf-8") as fh:
         encoder = TreeEncoder(fh.read(), leaf_chars)
