@@ -18,7 +18,7 @@ from pvtables.operators.quality import term_key
 from pvtables.session import save_table
 
 DEALS = 2000
-ROUNDS = 6
+ROUNDS = 8
 SUBJECTS_AT_A_TIME = 500
 
 
