@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pvtables.operators.ordering import number_rows
+from pvtables.session import save_table
 
 SYSTEM = "system"
 UNNAMED = "unknown"
 END = "<|end|>\n"
+# Rows of ids and names that are broadcast, some 10 MB.
+BROADCAST_ROWS = 200_000
 
 
 def rotate_perspectives(
@@ -45,7 +48,8 @@ def rotate_perspectives(
     A missing speaker is called ``unknown``, a null text is empty, a null turn
     comes first, messages without a conversation id form one dialogue, and
     repeated rows are repeated messages.  Markers inside a message or name are
-    broken up, so they can't end it.
+    broken up, so they can't end it.  An empty table gives an empty result, and
+    other columns are ignored.
     """
     rows = messages.select(
         F.col(conversation_col).alias("conversation"),
@@ -57,8 +61,7 @@ def rotate_perspectives(
     )
     order = [F.col(name) for name in ("conversation", "turn", "speaker", "text", "copy")]
     numbered = number_rows(rows, order, "number").select("conversation", "number", "speaker", "text")
-    # At most one row for every ``turns_per_sample`` messages, so the broadcast is small.
-    long = F.broadcast(_long_dialogues(numbered, turns_per_sample))
+    long, speakers = _long_dialogues(numbered, turns_per_sample)
     same_dialogue = F.col("conversation").eqNullSafe(F.col("long_conversation"))
     part = F.coalesce(F.floor((F.col("number") - F.col("first")) / turns_per_sample), F.lit(0)).cast("long")
     repeated = (F.col("speaker") == SYSTEM) & (F.col("n_system") <= turns_per_sample)
@@ -69,8 +72,10 @@ def rotate_perspectives(
     )
     dialogues = parts.groupBy("conversation", "part").agg(F.array_sort(F.collect_list("message")).alias("messages"))
     own_speakers = F.array_remove(F.array_distinct(F.transform("messages", lambda m: m["speaker"])), SYSTEM)
-    views = dialogues.join(long, same_dialogue, "left").select(
-        "conversation", "part", "messages", F.explode(F.coalesce("speakers", own_speakers)).alias("perspective")
+    # Short dialogues have no rows in the table of speakers; all of their speakers are at hand.
+    own_view = F.when(F.col("long_speaker").isNull(), own_speakers).otherwise(F.array("long_speaker"))
+    views = dialogues.join(speakers, same_dialogue, "left").select(
+        "conversation", "part", "messages", F.explode(own_view).alias("perspective")
     )
     turns = F.transform("messages", lambda m: _turn(m, F.col("perspective")))
     views = views.select("conversation", "part", "perspective", turns.alias("turns"))
@@ -84,17 +89,25 @@ def rotate_perspectives(
     )
 
 
-def _long_dialogues(numbered: DataFrame, turns_per_sample: int) -> DataFrame:
-    """Dialogues of more than one part: where they begin, their last part and who speaks in them."""
+def _long_dialogues(numbered: DataFrame, turns_per_sample: int) -> tuple[DataFrame, DataFrame]:
+    """Dialogues of more than one part: where they begin and their last part; and who speaks in them."""
+    spark = numbered.sparkSession
     system = F.col("speaker") == SYSTEM
-    sizes = numbered.groupBy(F.col("conversation").alias("long_conversation")).agg(
-        F.min("number").alias("first"),
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(system).alias("n_system"),
-        F.collect_set(F.when(~system, F.col("speaker"))).alias("speakers"),
+    counts = numbered.groupBy(F.col("conversation").alias("long_conversation"), F.col("speaker").alias("long_speaker")).agg(
+        F.min("number").alias("first"), F.count(F.lit(1)).alias("n"), F.count_if(system).alias("n_system")
     )
+    sizes = counts.groupBy("long_conversation").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.sum("n_system").alias("n_system"))
     last_part = F.floor((F.col("n") - 1) / turns_per_sample).cast("long")
-    return sizes.where(F.col("n") > turns_per_sample).withColumn("last_part", last_part).drop("n")
+    long = save_table(spark, sizes.where(F.col("n") > turns_per_sample).withColumn("last_part", last_part).drop("n"), "long_dialogues")
+    in_long = F.col("long_conversation").eqNullSafe(F.col("name"))
+    speakers = counts.where(F.col("long_speaker") != SYSTEM).select("long_conversation", "long_speaker")
+    speakers = speakers.join(_small(long.select(F.col("long_conversation").alias("name"))), in_long, "left_semi")
+    return _small(long), _small(save_table(spark, speakers, "long_dialogue_speakers"))
+
+
+def _small(table: DataFrame) -> DataFrame:
+    """Send a saved table to all tasks if it is short; a longer one is left to Spark, which splits hot dialogues."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def _plain(text: Column) -> Column:
