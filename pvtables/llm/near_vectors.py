@@ -23,6 +23,8 @@ SAMPLE = 8192
 MIN_PIVOTS, MAX_PIVOTS = 16, 4096
 # Entries of a list that are compared with each other at a time.
 BLOCK = 1024
+# Vectors whose distances to all pivots are held at a time, 16 MB for 4,096 pivots.
+DESCRIBED_AT_A_TIME = 500
 
 
 def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
@@ -107,12 +109,11 @@ def _describe(classes: DataFrame, pivots: np.ndarray, n_nearest: int) -> DataFra
     n_nearest = min(n_nearest, len(pivots))
 
     def describe(batches):
-        for batch in batches:
-            if batch.num_rows:
-                near = _unit(batch.column("vector").to_pylist(), pivots.shape[1]) @ pivots.T
-                first = np.argsort(-near, axis=1, kind="stable")[:, :n_nearest].astype(np.int32)
-                nearest = pa.ListArray.from_arrays(np.arange(len(first) + 1, dtype=np.int32) * n_nearest, first.ravel())
-                yield pa.RecordBatch.from_arrays([*batch.columns, nearest], names=[*batch.schema.names, "nearest"])
+        for batch in (b.slice(at, DESCRIBED_AT_A_TIME) for b in batches for at in range(0, b.num_rows, DESCRIBED_AT_A_TIME)):
+            near = _unit(batch.column("vector").to_pylist(), pivots.shape[1]) @ pivots.T
+            first = np.argsort(-near, axis=1, kind="stable")[:, :n_nearest].astype(np.int32)
+            nearest = pa.ListArray.from_arrays(np.arange(len(first) + 1, dtype=np.int32) * n_nearest, first.ravel())
+            yield pa.RecordBatch.from_arrays([*batch.columns, nearest], names=[*batch.schema.names, "nearest"])
 
     kept = classes.select("label", "number", "copies", "vector")
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema)
