@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # than CHANGED allows for the length of the passage: (words from, changed words).
 MASKS = ("1101111", "1110010101", "11101000011")
 CHANGED = ((20, 4), (15, 3), (12, 2))
-# Words of the shortest items and texts that are compared.
+# Words of the shortest items and texts in which passages are compared.
 SHORTEST = 12
 PUNCTUATION = ".,;:!?\"'()[]{}"
 # Benchmark words that are broadcast at a time, about 50 MB.
@@ -78,24 +78,28 @@ def find_leaks(
     Returns one row per document id and item: the two id columns,
     ``equal_words``, the number of words that agree over the whole item in the
     best position, and ``start_word``, where the item would start in the
-    document.  Case and punctuation do not count.  Items and texts of fewer
-    than 12 words are too short to be told from ordinary text and give no
-    rows, as do null texts.  Rows with the same id count as one document, and a
+    document.  Case and punctuation do not count.  An item of fewer than 12
+    words could stand in any ordinary text, so only a document that says the
+    same and nothing else holds it.  Null texts and those without words give
+    no rows.  Rows with the same id count as one document, and a
     null id is an id like any other.  Other columns are ignored.
 
     The benchmark is broadcast in blocks of at most ``block_words`` words, with
     one pass over the documents for each block.
     """
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("item_words")).where(
-        F.size("item_words") >= SHORTEST
+        F.size("item_words") > 0
     )
-    total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
+    is_short = F.size("item_words") < SHORTEST
+    total, any_short = items.agg(F.coalesce(F.sum(F.size("item_words")), F.lit(0)), F.coalesce(F.bool_or(is_short), F.lit(False))).first()
     n_blocks = max(1, ceil(total / block_words))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = None
     for block in range(n_blocks):
         part = items.where(F.pmod(F.xxhash64("item", "item_words"), F.lit(n_blocks)) == block)
-        hits = _hits(texts, part, window_words, min_equal)
+        hits = _hits(texts, part.where(~is_short), window_words, min_equal)
+        if any_short:
+            hits = hits.unionByName(_same_texts(texts, part.where(is_short)))
         found = hits if found is None else found.unionByName(hits)
     best = found.groupBy("id", "item").agg(F.max(F.struct("equal_words", (-F.col("start")).alias("before"))).alias("best"))
     return best.select(
@@ -133,5 +137,11 @@ def _hits(texts: DataFrame, items: DataFrame, window_words: int, min_equal: floa
     return judged.where("equal_words IS NOT NULL")
 
 
+def _same_texts(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that consist of the words of a short item."""
+    said = texts.select("id", word_hashes(F.col("text")).alias("item_words")).join(F.broadcast(items), "item_words")
+    return said.select("id", "item", F.lit(0).alias("start"), F.size("item_words").alias("equal_words"))
+
+
 def _total(ones: Column) -> Column:
     return F.aggregate(ones, F.lit(0), lambda total, one: total + one)

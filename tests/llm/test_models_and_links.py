@@ -119,6 +119,14 @@ def test_leaks_survive_replaced_words(spark):
     assert find_leaks(docs.limit(0), benchmark).collect() == find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_short_items_are_compared_whole(spark):
+    texts = ["What is the capital?", "what is  the capital", "So what is the capital?", "", None, "...", "What is the capital?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is the capital?"), (2, ""), (3, None), (4, "the capital"), (5, " ".join(map(str, range(30))))], "item_id long, text string")
+    for block in (3, 1000):
+        assert sorted(tuple(r) for r in find_leaks(docs, benchmark, block_words=block).collect()) == [(i, 1, 4, 0) for i in (0, 1, 6)]
+
+
 def test_leaks_are_found_wherever_the_changed_words_stand(spark):
     allowed = {12: 2, 13: 2, 14: 2, 15: 3, 16: 3, 17: 3, 18: 3, 19: 3, 20: 4}
     items = {width: [f"i{width}w{i}" for i in range(width)] for width in allowed}
@@ -168,7 +176,9 @@ def test_dialogues_are_cut_by_their_number_of_messages(spark):
     assert whole == "".join(f"<|assistant|>\n{text}<|end|>\n" for _, text in in_order)
 
 
-def test_every_part_is_written_for_every_speaker(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 200_000])
+def test_every_part_is_written_for_every_speaker(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("pvtables.llm.dialogues.BROADCAST_ROWS", broadcast_rows)
     # A made-up conversation: Cy speaks once at the start, and a second instruction comes late.
     roles = {0: "system", 3: "Cy", 25: "system"}
     rows = [(7, i, roles.get(i, ("Ann", "Bo")[i % 2]), f"m{i}") for i in range(40)]
