@@ -29,28 +29,47 @@ def possible_duplicates(records: DataFrame, most_by_chance: float = MOST_BY_CHAN
     Agreeing in more can only lower ``by_chance``.  Each record is therefore
     listed under every smallest set of its values that is rare enough alone, and
     all records listed under the same values are pairs.  No other pair is formed.
+
+    A record has up to ten such sets.  They are counted as 64-bit hashes alone, and
+    only the few that two records share are looked up again with their records.
     """
     spark = records.sparkSession
-    named = records.where(F.col("pt").rlike(r"\S")).dropDuplicates(["record_id"])
-    fields = [term_key().alias("term"), *(F.col(c).cast("string").alias(c) for c in FIELDS)]
-    rows = save_table(spark, named.select("record_id", *fields), "reports")
-    total = rows.count()
     names = ["term", *FIELDS]
-    values = F.array(*(F.struct(F.lit(i).alias("field"), F.col(c).alias("value")) for i, c in enumerate(names)))
-    held = rows.select("record_id", F.inline(values)).where("value IS NOT NULL")
-    counts = save_table(spark, held.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n")), "shares")
-    shared = held.join(counts.where("n > 1"), ["field", "value"]).groupBy("record_id").pivot("field", list(range(len(names))))
-    # A value that no other record holds can't agree with any, and is left out.
-    found = shared.agg(F.first("value").alias("value"), (F.first("n") / F.lit(float(max(total, 1)))).alias("share")).where("`0_value` IS NOT NULL")
-    found = found.select("record_id", *(F.col(f"{i}_{kind}").alias(f"{kind}_{i}") for i in range(len(names)) for kind in ("value", "share")))
+    fields = [term_key().alias("value_0"), *(F.col(c).cast("string").alias(f"value_{i}") for i, c in enumerate(FIELDS, 1))]
+    named = records.where(F.col("pt").rlike(r"\S")).select("record_id", *fields).dropDuplicates(["record_id"])
+    rows = save_table(spark, named, "reports")
+    total = rows.count()
+    found = rows
+    for i in range(len(names)):
+        found = _with_share(found, rows, i, total)
+    found = save_table(spark, found.where("value_0 IS NOT NULL"), "shares")
     keys = F.array_compact(F.array(*(_key(chosen, total, most_by_chance) for n in range(len(names)) for chosen in combinations(range(1, len(names)), n))))
-    listed = save_table(spark, found.withColumn("key", F.explode(keys)), "listed")
-    other = listed.select("key", F.col("record_id").alias("other_record_id"), *(F.col(f"value_{i}").alias(f"other_{i}") for i in range(len(names))))
-    pairs = listed.join(other, "key").where("record_id < other_record_id")
+    listed = found.select("record_id", F.explode(keys).alias("key"))
+    shared = save_table(spark, listed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared")
+    members = save_table(spark, listed.join(shared, "key"), "listed")
+    other = members.select("key", F.col("record_id").alias("other_record_id"))
+    pairs = members.join(other, "key").where("record_id < other_record_id").select("record_id", "other_record_id").distinct()
+
+    involved = save_table(spark, found.join(members.select("record_id").distinct(), "record_id", "left_semi"), "involved")
+    others = involved.select(F.col("record_id").alias("other_record_id"), *(F.col(f"value_{i}").alias(f"other_{i}") for i in range(len(names))))
+    pairs = pairs.join(involved, "record_id").join(others, "other_record_id")
     agree = [F.coalesce(F.col(f"value_{i}") == F.col(f"other_{i}"), F.lit(False)) for i in range(len(names))]
     by_chance = reduce(mul, (F.when(same, F.col(f"share_{i}")).otherwise(1.0) for i, same in enumerate(agree)), F.lit(float(total)))
     pairs = pairs.where(agree[0]).select("record_id", "other_record_id", agree[1].alias("same_subject"), by_chance.alias("by_chance"))
-    return pairs.where(F.col("by_chance") < most_by_chance).distinct()
+    return pairs.where(F.col("by_chance") < most_by_chance)
+
+
+def _with_share(found: DataFrame, rows: DataFrame, i: int, total: int) -> DataFrame:
+    """Add the share of the records that hold the same value of a field.
+
+    A value that no other record holds can't agree with any, and becomes null.
+    """
+    value = f"value_{i}"
+    counts = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Saved, so that the join is planned by the number of different values.
+    shares = save_table(rows.sparkSession, counts.select(F.col(value).alias("held"), (F.col("n") / F.lit(float(max(total, 1)))).alias(f"share_{i}")), "values")
+    joined = found.join(shares, F.col(value) == F.col("held"), "left")
+    return joined.withColumn(value, F.col("held")).drop("held")
 
 
 def _key(chosen: tuple[int, ...], total: int, limit: float) -> Column:

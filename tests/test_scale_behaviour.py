@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from pvtables.operators.ordering import number_rows
 from pvtables.plans import jobs
+from pvtables.session import checkpoint_root
 from table_folders import data_dir
 
 
@@ -118,3 +121,21 @@ def test_a_term_named_like_a_denominator_row_is_refused(spark):
     records = read_ae_records(spark, data_dir("sf0.001")).limit(50).withColumn("pt", F.lit("Number of subjects"))
     with pytest.raises(ValueError, match="Number of subjects"):
         build_report(spark, records)
+
+
+def test_only_records_that_share_rare_values_are_listed(spark):
+    from pvtables.operators.duplicates import possible_duplicates
+
+    # Every date is shared, but no two records share both dates.
+    rows = [(30 * a + b, f"2024-01-{a + 1:02}", f"2024-03-{b + 1:02}") for a in range(30) for b in range(30)]
+    dates = spark.createDataFrame(rows, "record_id long, start_date string, end_date string")
+    records = dates.select("*", F.lit("Rash").alias("pt"), *(F.lit(None).cast("string").alias(c) for c in ("subject_id", "start_time", "end_time")))
+    before = _saved(spark, "listed")
+    assert possible_duplicates(records, most_by_chance=2).count() == 0
+    (listed,) = _saved(spark, "listed") - before
+    assert spark.read.parquet(listed).count() == 0
+
+
+def _saved(spark, name: str) -> set[str]:
+    """Folders of the tables saved under a name so far."""
+    return set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/pvtables/{name}-*"))
