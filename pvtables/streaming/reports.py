@@ -27,7 +27,6 @@ from pvtables.functions.timeparts import utc_date
 from pvtables.operators.cohorts import collect_cohorts, pool_placebo
 from pvtables.operators.counts import reduce_records
 from pvtables.operators.profiles import late_arrivals
-from pvtables.operators.quality import dedup_records
 from pvtables.plans import report as rpt
 from pvtables.session import work_dir
 
@@ -38,12 +37,20 @@ SUMMARIES: dict[str, Callable] = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """AE rows of a Parquet folder (or file) as an unbounded stream, in file order."""
+# Files that a micro-batch takes in at most, by their size; one larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
+
+def read_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """AE rows of a Parquet folder (or file) as an unbounded stream, in file order.
+
+    Every micro-batch brings the results up to date, at a cost that follows
+    all rows so far.  A backlog is therefore cut by size, not file by file.
+    """
     schema = spark.read.parquet(path).schema
     reader = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
     )
     if os.path.isfile(path):
@@ -192,7 +199,7 @@ def dedup_stream(stream: DataFrame, run: StreamRun, until_done: bool = True):
     The state remembers every record_id seen; copies may arrive in any later
     batch, so no watermark can bound it without losing exactness.
     """
-    first = dedup_records(stream)
+    first = stream.dropDuplicates(["record_id"])
     writer = first.writeStream.format("parquet").option("path", run.table("records")).outputMode("append")
     return start_query(writer, run, until_done)
 

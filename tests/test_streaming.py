@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -10,7 +11,9 @@ from compare import canon
 from pyspark.sql import functions as F
 
 from pvtables.plans import jobs
+from pvtables.session import checkpoint_root
 from pvtables.sources.tables import read_ae_records
+from pvtables.streaming import jobs as stream_jobs
 from pvtables.streaming import merge
 from pvtables.streaming import reports as st
 from table_folders import data_dir
@@ -111,3 +114,17 @@ def test_a_stopped_batch_loses_nothing(spark, monkeypatch):
     for _ in range(2):
         st.merge_into_snapshot(spark, change, path, ["name"], 2, 1)
         assert held() == {"a": 2, "b": 1, None: 1}
+
+
+@pytest.mark.parametrize("name", ["daily_intake"])
+def test_a_backlog_of_small_files_is_one_batch(spark, name):
+    inbox, pieces = _split_into_files(spark, 3)
+    os.mkdir(f"{inbox}/ae_records.parquet")
+    for i, piece in enumerate(pieces):
+        _deliver(piece, f"{inbox}/ae_records.parquet", i)
+    runs = lambda: set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/pvtables/{name}-*/checkpoint/commits"))
+    before = runs()
+    job = getattr(stream_jobs, name if name.endswith("_stream") else f"{name}_stream")
+    assert canon(job(spark, inbox).collect()) == canon(job(spark, data_dir("sf0.001")).collect())
+    for commits in runs() - before:
+        assert [n for n in os.listdir(commits) if n.isdigit()] == ["0"]
