@@ -116,7 +116,7 @@ def test_a_stopped_batch_loses_nothing(spark, monkeypatch):
         assert held() == {"a": 2, "b": 1, None: 1}
 
 
-@pytest.mark.parametrize("name", ["daily_intake", "dedup_stream", "subject_incidence_stream", "event_frequency_stream", "overview_stream"])
+@pytest.mark.parametrize("name", ["daily_intake", "dedup_stream", "subject_incidence_stream", "event_frequency_stream", "overview_stream", "late_arrivals"])
 def test_a_backlog_of_small_files_is_one_batch(spark, name):
     inbox, pieces = _split_into_files(spark, 3)
     os.mkdir(f"{inbox}/ae_records.parquet")
