@@ -139,3 +139,17 @@ def test_only_records_that_share_rare_values_are_listed(spark):
 def _saved(spark, name: str) -> set[str]:
     """Folders of the tables saved under a name so far."""
     return set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/pvtables/{name}-*"))
+
+
+def test_only_repeated_records_are_compared_whole(spark, monkeypatch):
+    from pvtables.operators import quality
+
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, None), (None, "c"), (None, "c")], "record_id long, pt string")
+    want = [(None, "c"), (1, "a"), (2, "b"), (3, None)]
+    found = lambda: sorted(map(tuple, quality.dedup_records(rows).collect()), key=lambda r: r[0] or 0)
+    before = _saved(spark, "repeated_ids")
+    assert found() == want
+    (repeated,) = _saved(spark, "repeated_ids") - before
+    assert {r.record_id for r in spark.read.parquet(repeated).collect()} == {None, 1}
+    monkeypatch.setattr(quality, "MOST_SENT_IDS", 0)
+    assert found() == want
