@@ -153,3 +153,10 @@ def test_only_repeated_records_are_compared_whole(spark, monkeypatch):
     assert {r.record_id for r in spark.read.parquet(repeated).collect()} == {None, 1}
     monkeypatch.setattr(quality, "MOST_SENT_IDS", 0)
     assert found() == want
+
+
+@pytest.mark.parametrize("job", [jobs.safety_report_dedup])
+def test_jobs_look_up_repeated_records(spark, job):
+    before = _saved(spark, "repeated_ids")
+    job(spark, data_dir("sf0.001"))
+    assert len(_saved(spark, "repeated_ids") - before) == 1
