@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvtables.functions.timeparts import utc_date
+from pvtables.operators.quality import dedup_records
 
 DAY = "merge_day"
 MONTH = "received_month"
@@ -59,7 +60,7 @@ def merge_days(spark: SparkSession, records: DataFrame, target: str, through: dt
     if not days:
         return []
     month = F.year(DAY) * 100 + F.month(DAY)
-    fresh = pending.dropDuplicates(["record_id"]).select(*records.columns, month.alias(MONTH))
+    fresh = dedup_records(pending).select(*records.columns, month.alias(MONTH))
     held = _read_or_none(spark, target)
     if held is not None:
         first, final = (d.year * 100 + d.month for d in (days[0], days[-1]))

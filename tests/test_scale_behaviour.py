@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pvtables.operators.ordering import number_rows
 from pvtables.plans import jobs
 from pvtables.session import checkpoint_root
+from pvtables.streaming import jobs as stream_jobs
 from table_folders import data_dir
 
 
@@ -155,7 +156,7 @@ def test_only_repeated_records_are_compared_whole(spark, monkeypatch):
     assert found() == want
 
 
-@pytest.mark.parametrize("job", [jobs.safety_report_dedup])
+@pytest.mark.parametrize("job", [jobs.safety_report_dedup, stream_jobs.records_merge])
 def test_jobs_look_up_repeated_records(spark, job):
     before = _saved(spark, "repeated_ids")
     job(spark, data_dir("sf0.001"))
