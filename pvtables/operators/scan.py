@@ -19,7 +19,8 @@ from pvtables.session import save_table
 
 DEALS = 2000
 ROUNDS = 8
-SUBJECTS_AT_A_TIME = 500
+# Subjects whose places are dealt at a time; a byte for each of them and each deal.
+BLOCK = 8192
 
 
 def _scattered(values: np.ndarray) -> np.ndarray:
@@ -53,6 +54,42 @@ def shuffled(numbers: np.ndarray, size: int, deals: int) -> np.ndarray:
     return places
 
 
+def _treated_of_block(block: int, size: int, treated: int, deals: int) -> int | np.ndarray:
+    """How many of the treated places fall to one block of subjects in each deal.
+
+    The subjects are halved again and again until only the block is left.  Each
+    half's places are drawn with a seed of its own, so all tasks find the same.
+    """
+    first, last, places = 0, -(-size // BLOCK), np.full(deals, treated)
+    while last - first > 1:
+        middle = (first + last) // 2
+        left, right = (middle - first) * BLOCK, min(last * BLOCK, size) - middle * BLOCK
+        to_left = np.random.default_rng([1, first, last]).hypergeometric(places, left + right - places, left)
+        first, last, places = (first, middle, to_left) if block < middle else (middle, last, places - to_left)
+    return places
+
+
+def deal_block(block: int, size: int, treated: int, deals: int) -> np.ndarray:
+    """Whether each subject of a block (row) is treated in each deal (column), as bytes of 0 and 1.
+
+    Every subject first draws alone, with about the right chance.  Subjects
+    chosen at random then change sides until the number is right, which leaves
+    every choice of that many subjects equally likely.
+    """
+    n = min(BLOCK, size - block * BLOCK)
+    wanted = _treated_of_block(block, size, treated, deals)
+    random = np.random.default_rng([2, block])
+    dealt = (random.integers(0, 256, (n, deals), np.uint8) < round(256 * treated / size)).view(np.uint8)
+    surplus = dealt.sum(axis=0, dtype=np.int64) - wanted
+    while len(wrong := np.flatnonzero(surplus)):
+        # One subject for each deal that is still wrong; it changes sides if it is on the side with too many.
+        chosen = random.integers(0, n, len(wrong))
+        fits = dealt[chosen, wrong] == (surplus[wrong] > 0)
+        dealt[chosen[fits], wrong[fits]] ^= 1
+        surplus[wrong[fits]] -= np.sign(surplus[wrong[fits]])
+    return dealt
+
+
 def excess(n: Column, n_treated: Column, share: float) -> Column:
     """Log likelihood ratio of a line in which more than the usual share of subjects is treated, else 0."""
     part = n_treated / n
@@ -76,8 +113,8 @@ def class_scan(records: DataFrame, term_classes: DataFrame, deals: int = DEALS)
     reaches at least this value.  A subject is treated unless one of its
     rows is placebo; a null subject is one subject.  The deals are the same in every run.
 
-    A task counts the treated subjects of every line for its own subjects in all
-    deals, and these counts are added up line by line.  They take 8 KB per
+    Subjects are dealt to in blocks.  A task counts the treated subjects of every
+    line for its own blocks in all deals, and these counts are added up line by line.  They take 8 KB per
     line, and there are no more lines than the dictionary has terms and classes.
     """
     spark = records.sparkSession
@@ -109,22 +146,28 @@ def _highest_excess(held: DataFrame, lines: DataFrame, size: int, treated: int,
     """The highest value of all lines in every deal, in ascending order."""
     same_line = F.col("organ_class").eqNullSafe(F.col("line_class")) & F.col("pt").eqNullSafe(F.col("line_pt"))
     numbers = lines.select(F.col("organ_class").alias("line_class"), F.col("pt").alias("line_pt"), "line", "n")
-    subjects = held.join(numbers, same_line).groupBy("number").agg(F.collect_list(F.col("line").cast("int")).alias("lines"))
+    # A block's subjects follow each other in one task, and no more than one block's places are held at a time.
+    block = F.floor((F.col("number") - 1) / BLOCK)
+    rows = held.join(numbers, same_line).select(block.alias("block"), (F.col("number") - 1 - block * BLOCK).alias("at"), "line")
+    rows = rows.repartition("block").sortWithinPartitions("block", "line")
+    # Deals are added up eight at a time, as the bytes of one number.
+    width = -(-deals // 8) * 8
 
     def deal(batches):
         """Treated subjects of each line, in every deal, among this task's subjects."""
         counts: dict[int, np.ndarray] = {}
-        for batch in (b.slice(at, SUBJECTS_AT_A_TIME) for b in batches for at in range(0, b.num_rows, SUBJECTS_AT_A_TIME)):
-            is_treated = shuffled(batch.column("number").to_numpy() - 1, size, deals) < treated
-            own = batch.column("lines")
-            at = np.repeat(np.arange(batch.num_rows), own.value_lengths().to_numpy())
-            flat = own.flatten().to_numpy()
-            order = np.argsort(flat, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(flat[order])) + 1):
-                if len(rows):
-                    found = is_treated[at[rows]].sum(axis=0, dtype=np.int64)
-                    counts[int(flat[rows[0]])] = counts.get(int(flat[rows[0]]), 0) + found
-        packed = [c.tobytes() for c in counts.values()]
+        current, dealt = None, None
+        for batch in batches:
+            blocks, at, line = (column.to_numpy() for column in batch.columns)
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1) | np.diff(line, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(line)]):
+                if blocks[start] != current:
+                    current = blocks[start]
+                    dealt = deal_block(int(current), size, treated, width).view(np.uint64)
+                found = counts.setdefault(int(line[start]), np.zeros(width, np.int64))
+                for first in range(start, end, 255):
+                    found += np.add.reduce(dealt[at[first : min(end, first + 255)]]).view(np.uint8)
+        packed = [c[:deals].tobytes() for c in counts.values()]
         yield pa.RecordBatch.from_pydict({"line": pa.array(counts.keys(), pa.int64()), "counts": pa.array(packed, pa.binary())})
 
     share = treated / size if size else 0.0
@@ -141,6 +184,6 @@ def _highest_excess(held: DataFrame, lines: DataFrame, size: int, treated: int,
         if line is not None:
             yield pa.RecordBatch.from_pydict({"best": pa.array([np.maximum(best, _excess(n, total, share)).tobytes()], pa.binary())})
 
-    counted = subjects.mapInArrow(deal, "line long, counts binary").join(lines.select("line", "n"), "line")
+    counted = rows.mapInArrow(deal, "line long, counts binary").join(lines.select("line", "n"), "line")
     found = counted.repartition("line").sortWithinPartitions("line").mapInArrow(highest, "best binary").collect()
     return np.sort(np.max([np.frombuffer(row.best, float) for row in found], axis=0)) if found else np.zeros(0)

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from pvtables.functions.gamma import digamma, gamma_below, log_gamma
+from pvtables.operators import scan
 from pvtables.operators.scan import shuffled
 from pvtables.operators.signals import RatioModel, fit_ratios
 from pvtables.plans import signal_jobs as jobs
@@ -286,6 +287,17 @@ def test_shuffles_use_every_place_once():
             assert ((counts - 2000 / size) ** 2).sum() / (2000 / size) < size - 1 + 5 * math.sqrt(2 * size)
 
 
+def test_treated_places_are_dealt_evenly_block_by_block(monkeypatch):
+    monkeypatch.setattr(scan, "BLOCK", 4)
+    for treated in (0, 4, 10):
+        dealt = np.concatenate([scan.deal_block(block, 10, treated, 20_000) for block in range(3)])
+        assert dealt.shape == (10, 20_000) and (dealt.sum(axis=0) == treated).all()
+        # Every choice of that many subjects comes about equally often.
+        counts, choices = np.unique(dealt, axis=1, return_counts=True)[1], math.comb(10, treated)
+        assert len(counts) == choices
+        assert ((counts - 20_000 / choices) ** 2).sum() / (20_000 / choices) <= choices - 1 + 5 * math.sqrt(2 * choices)
+
+
 def test_cohort_signals(spark, tables):
     people, having = defaultdict(set), defaultdict(set)
     for r in tables.ae_records:
