@@ -1,8 +1,8 @@
 """Study sites that report fewer adverse events than their number of subjects lets expect.
 
 A site is held against groups of as many subjects, drawn at random from its
-study.  One shuffle of a study's subjects over the places of its sites draws
-such a group for every site at once.
+study.  Subjects with equal numbers of events and days can stand in for each
+other, so a large group is drawn by how many of each kind it holds.
 """
 
 from __future__ import annotations
@@ -13,14 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pvtables.functions.cohort import is_event
-from pvtables.operators.ordering import number_rows
-from pvtables.operators.scan import shuffled
 from pvtables.session import save_table
 
 DRAWS = 2000
-# Draws of a site that are added up at a time.
-BLOCK = 250
-SUBJECTS_AT_A_TIME = 500
+# Numbers held for a site at a time while its groups are drawn.
+AT_A_TIME = 1_000_000
 SITE = r"(?s)^((.*)-[^-]*)-[^-]*$"
 
 
@@ -35,8 +32,8 @@ def site_reporting(records: DataFrame, subjects: DataFrame, draws: int = DRAWS)
     subjects of the study have as few events per day, or fewer.  The draws are the
     same in every run, and repeated rows change nothing.
 
-    A task adds up the draws for its own subjects, which takes 32 KB for each
-    site of a study; each site's first place (8 bytes) is sent to all tasks.
+    Every site is given the kinds of subjects in its study, so the work for a site
+    follows its subjects or these kinds, whichever are fewer.
     """
     spark = subjects.sparkSession
     days = F.greatest(F.lit(1), F.date_diff("followed_until", "randomised_on") + 1).cast("long")
@@ -47,18 +44,13 @@ def site_reporting(records: DataFrame, subjects: DataFrame, draws: int = DRAWS)
     reported = records.where(is_event()).select("randomisation_id", "record_id").distinct()
     reported = reported.groupBy("randomisation_id").agg(F.count(F.lit(1)).alias("events"))
     people = people.distinct().join(reported, "randomisation_id", "left").fillna(0, ["events"])
-    order = [F.col(name) for name in ("study", "site", "subject_id", "randomisation_id", "days")]
-    people = save_table(spark, number_rows(people, order, "number"), "site_subjects")
+    people = save_table(spark, people, "site_subjects")
 
-    sites = people.groupBy("study", "site").agg(*_totals(), F.min("number").alias("place"))
-    studies = people.groupBy("study").agg(
-        F.min("number").alias("first"), F.count(F.lit(1)).alias("size"), F.sum("events").alias("all_events"), F.sum("days").alias("all_days")
-    )
-    sites = save_table(spark, sites.join(studies.select("study", "all_events", "all_days"), "study"), "sites")
-    places = np.array([row.place for row in sites.select("place").orderBy("place").collect()], np.int64)
-    drawn = _draw(people.join(studies.select("study", "first", "size"), "study"), places, draws)
-    low = _count_low(drawn, sites.select("place", "n_events", "follow_up_days")).groupBy("place").agg(F.sum("n_low").alias("n_low"))
-    return sites.join(low, "place").select(
+    sites = people.groupBy("study", "site").agg(F.count(F.lit(1)).alias("n_subjects"), *_totals("n_events", "follow_up_days"))
+    sites = save_table(spark, sites.join(people.groupBy("study").agg(*_totals("all_events", "all_days")), "study"), "sites")
+    kinds = save_table(spark, people.groupBy("study", "events", "days").agg(F.count(F.lit(1)).alias("n")), "kinds")
+    low = _count_low(sites.select("study", "site", "n_subjects", "n_events", "follow_up_days").join(kinds, "study"), draws)
+    return sites.join(low, "site").select(
         "study",
         "site",
         "n_subjects",
@@ -69,55 +61,55 @@ def site_reporting(records: DataFrame, subjects: DataFrame, draws: int = DRAWS)
     )
 
 
-def _totals() -> list[Column]:
-    return [F.count(F.lit(1)).alias("n_subjects"), F.sum("events").alias("n_events"), F.sum("days").alias("follow_up_days")]
-
+def _totals(events: str, days: str) -> list[Column]:
+    return [F.sum("events").alias(events), F.sum("days").alias(days)]
 
-def _draw(people: DataFrame, places: np.ndarray, draws: int) -> DataFrame:
-    """Events and days that each task's subjects bring to every site in every draw, in blocks of draws.
 
-    ``places`` holds the first place of every site in ascending order.
-    """
-
-    def packed(first: int, sums: np.ndarray) -> pa.RecordBatch:
-        rows = [
-            (int(places[first + at]), block, *(part[at, block : block + BLOCK].tobytes() for part in sums))
-            for at in range(sums.shape[1])
-            for block in range(0, draws, BLOCK)
-        ]
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=["place", "block", "events", "days"])
-
-    def draw(batches):
-        study, sums, first_site = None, None, 0
-        for batch in (b.slice(at, SUBJECTS_AT_A_TIME) for b in batches for at in range(0, b.num_rows, SUBJECTS_AT_A_TIME)):
-            number, first, size, events, days = (batch.column(name).to_numpy() for name in ("number", "first", "size", "events", "days"))
-            for start in np.unique(first):
-                own = np.flatnonzero(first == start)
-                n = int(size[own[0]])
-                if start != study:
-                    if study is not None:
-                        yield packed(first_site, sums)
-                    study, first_site = start, int(np.searchsorted(places, start))
-                    sums = np.zeros((2, int(np.searchsorted(places, start + n)) - first_site, draws), np.int64)
-                place = shuffled(number[own] - start, n, draws).astype(np.int64) + start
-                cell = (np.searchsorted(places, place, "right") - 1 - first_site) * draws + np.arange(draws)
-                for part, values in zip(sums, (events, days)):
-                    weights = np.repeat(values[own], draws)
-                    part += np.bincount(cell.ravel(), weights, part.size).astype(np.int64).reshape(part.shape)
-        if study is not None:
-            yield packed(first_site, sums)
-
-    rows = people.select("number", "first", "size", "events", "days").sortWithinPartitions("number")
-    return rows.mapInArrow(draw, "place long, block long, events binary, days binary")
-
-
-def _count_low(drawn: DataFrame, sites: DataFrame) -> DataFrame:
-    """Draws of each site and block with as few events per day as the site itself has, or fewer."""
+def _count_low(kinds: DataFrame, draws: int) -> DataFrame:
+    """Draws of each site with as few events per day as the site itself has, or fewer."""
 
     def count(table: pa.Table) -> pa.Table:
-        events, days = (sum(np.frombuffer(part.as_py(), np.int64) for part in table.column(name)) for name in ("events", "days"))
-        own_events, own_days = (table.column(name)[0].as_py() for name in ("n_events", "follow_up_days"))
-        n_low = int((events * own_days <= own_events * days).sum())
-        return pa.table({"place": table.column("place")[:1], "n_low": [n_low]})
-
-    return drawn.join(sites, "place").groupBy("place", "block").applyInArrow(count, "place long, n_low long")
+        n_subjects, own_events, own_days = (table.column(name)[0].as_py() for name in ("n_subjects", "n_events", "follow_up_days"))
+        table = table.sort_by([("events", "ascending"), ("days", "ascending")])
+        events, days, n = (table.column(name).to_numpy() for name in ("events", "days", "n"))
+        # Above zero for subjects with more events per day than the site.
+        excess = events * own_days - own_events * days
+        n_low = int((drawn_sums(excess, n, n_subjects, draws) <= 0).sum())
+        return pa.table({"site": table.column("site")[:1], "n_low": pa.array([n_low], pa.int64())})
+
+    # The rows are few for the work they cause; a fixed number keeps Spark from gathering them in a few tasks.
+    tasks = int(kinds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return kinds.repartition(tasks, "site").groupBy("site").applyInArrow(count, "site string, n_low long")
+
+
+def drawn_sums(values: np.ndarray, n: np.ndarray, size: int, draws: int) -> np.ndarray:
+    """Sums over ``size`` different things, drawn at random again and again, where ``n`` things hold each value."""
+    random, ends = np.random.default_rng(1), np.cumsum(n)
+    left_out = int(ends[-1]) - size
+    if left_out < size:
+        # What is left out is drawn at random as well, and is less.
+        return int(n @ values) - (drawn_sums(values, n, left_out, draws) if left_out else np.zeros(draws, np.int64))
+    sums, step = np.zeros(draws, np.int64), max(1, AT_A_TIME // min(size, len(n)))
+    for first in range(0, draws, step):
+        part = sums[first : first + step]
+        if size < 3 * len(n):
+            # Few things for so many values: each is drawn by its place among all, which is faster.
+            part += values[np.searchsorted(ends, _different(random, int(ends[-1]), (len(part), size)), "right")].sum(axis=1)
+        else:
+            part += random.multivariate_hypergeometric(n, size, len(part), method="marginals") @ values
+    return sums
+
+
+def _different(random: np.random.Generator, among: int, shape: tuple[int, int]) -> np.ndarray:
+    """Random numbers below ``among``, all different within a row; repeated ones are drawn again until none is left."""
+    numbers = np.sort(random.integers(0, among, shape, np.int32 if among < 2**31 else np.int64), axis=1)
+    rows = np.arange(shape[0])
+    while len(rows):
+        found = numbers[rows]
+        again = np.zeros(found.shape, bool)
+        again[:, 1:] = found[:, 1:] == found[:, :-1]
+        found[again] = random.integers(0, among, int(again.sum()), found.dtype)
+        changed = again.any(axis=1)
+        rows = rows[changed]
+        numbers[rows] = np.sort(found[changed], axis=1)
+    return numbers

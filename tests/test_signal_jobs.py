@@ -276,6 +276,18 @@ def test_sites_of_odd_subjects(spark):
     assert site_reporting(records, subjects.limit(0)).collect() == []
 
 
+def test_groups_are_drawn_alike_by_kind_and_one_by_one():
+    from pvtables.operators.sites import drawn_sums
+
+    values, n = np.arange(40) ** 2, np.arange(1, 41)
+    people = np.repeat(values, n)
+    for size in (1, 39, 40, 300, people.size):
+        sums = drawn_sums(values, n, size, 4000)
+        spread = math.sqrt(size * people.var() * (people.size - size) / (people.size - 1))
+        assert abs(sums.mean() - size * people.mean()) <= 5 * spread / math.sqrt(4000)
+        assert sums.std() == pytest.approx(spread, rel=0.1)
+
+
 def test_shuffles_use_every_place_once():
     for size in (1, 2, 5, 64, 1000):
         places = shuffled(np.arange(size), size, 300)
