@@ -2,12 +2,12 @@
 
 The stream keeps one piece of state: the AE rows reduced to one row per
 (cohort, subject, term) with row counts and flags, the same reduction the
-batch report starts from.  Each micro-batch upserts the rows whose totals
-changed into a bucketed snapshot of that reduction, then recomputes the
-summaries from the snapshot with the batch code and overwrites the result
-tables.  Spark's checkpoint makes the state exactly-once, and because the
-changed rows carry totals rather than increments, re-running a batch after a
-restart writes the same tables again instead of counting rows twice.
+batch report starts from.  It is a table in hash buckets, so it may outgrow
+the memory of the executors.  Each micro-batch adds its own reduction to it,
+then recomputes the summaries from it with the batch code and overwrites the
+result tables.  Spark's checkpoint gives every row to one batch, and a batch
+starts from the table as the batches before left it, so re-running one after
+a restart writes the same tables again instead of counting rows twice.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pvtables.functions.cohort import is_event
 from pvtables.functions.timeparts import utc_date
 from pvtables.operators.cohorts import collect_cohorts, pool_placebo
-from pvtables.operators.counts import reduce_records
+from pvtables.operators.counts import merge_reduced, reduce_records
 from pvtables.operators.profiles import late_arrivals
 from pvtables.plans import report as rpt
 from pvtables.session import work_dir
@@ -116,14 +116,22 @@ def read_snapshot(spark: SparkSession, path: str, before: int | None = None) ->
     return spark.read.parquet(os.path.join(path, "rows")).where(current).drop("_batch")
 
 
-def merge_into_snapshot(spark: SparkSession, changed: DataFrame, path: str, key: list[str], buckets: int, batch: int) -> list[int]:
-    """Upsert rows into a snapshot of hash buckets; see :func:`read_snapshot`.
-
-    Only the buckets that ``changed`` touches are written anew: their old rows,
-    minus the keys that changed, plus the changed rows.  ``changed`` carries
-    whole new values (not increments), so a batch that is run again leaves the
-    same snapshot.  Nothing of earlier batches is overwritten.  Returns the
-    touched buckets.
+def merge_into_snapshot(
+    spark: SparkSession,
+    changed: DataFrame,
+    path: str,
+    key: list[str],
+    buckets: int,
+    batch: int,
+    combine: Callable[[DataFrame, list[str]], DataFrame] | None = None,
+) -> list[int]:
+    """Merge rows into a snapshot of hash buckets; see :func:`read_snapshot`.
+
+    Only the buckets that ``changed`` touches are written anew.  A changed row
+    replaces the old row of its key, unless ``combine``, which gets all rows and
+    the columns to group by, makes one row of both.  Old rows are those of
+    earlier batches, so a batch that is run again leaves the same snapshot.
+    Nothing of earlier batches is overwritten.  Returns the touched buckets.
     """
     bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
     changed = changed.withColumn("_bucket", bucket)
@@ -131,10 +139,12 @@ def merge_into_snapshot(spark: SparkSession, changed: DataFrame, path: str, key:
     if not touched:
         return []
     held = read_snapshot(spark, path, before=batch)
-    if held is None:
-        rows = changed
-    else:
+    rows = changed
+    if held is not None:
         held = held.where(F.col("_bucket").isin(touched))
+    if held is not None and combine:
+        rows = combine(held.unionByName(changed), ["_bucket", *key])
+    elif held is not None:
         cond = [held[k].eqNullSafe(changed[k]) for k in key]
         rows = held.join(changed, cond, "left_anti").unionByName(changed.select(*held.columns))
     rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(os.path.join(path, "rows", f"_batch={batch}"))
@@ -150,22 +160,20 @@ SNAPSHOT_BUCKETS = 64
 def summaries_stream(stream: DataFrame, run: StreamRun, names=tuple(SUMMARIES), until_done: bool = True, buckets: int = SNAPSHOT_BUCKETS):
     """Maintain the named summaries as tables under ``run``.
 
-    The reduction is a streaming aggregation in update mode: each micro-batch
-    hands over only the (cohort, subject, term) rows whose totals changed.
-    Those are upserted into a bucketed snapshot of the reduction, and the
-    summaries are recomputed from the snapshot and overwritten.
+    Each micro-batch is reduced to (cohort, subject, term) rows, which are added
+    to those of a bucketed snapshot.  The summaries are recomputed from the
+    snapshot and overwritten.
     """
-    state = reduce_records(pool_placebo(stream))
     spark = stream.sparkSession
     snapshot = run.table("reduced")
     key = ["cohort", "cohort_label", "subject_id", "pt"]
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (touched buckets, then rows); keep it for
+    def publish(arrived: DataFrame, batch_id: int) -> None:
+        # The reduction is read twice (touched buckets, then rows); keep it for
         # the length of this batch only.
-        changed = changed.persist()
+        changed = reduce_records(pool_placebo(arrived)).persist()
         try:
-            touched = merge_into_snapshot(spark, changed, snapshot, key, buckets, batch_id)
+            touched = merge_into_snapshot(spark, changed, snapshot, key, buckets, batch_id, merge_reduced)
         finally:
             changed.unpersist()
         if not touched:
@@ -175,7 +183,7 @@ def summaries_stream(stream: DataFrame, run: StreamRun, names=tuple(SUMMARIES),
         for name in names:
             SUMMARIES[name](reduced, cohorts).write.mode("overwrite").parquet(run.table(name))
 
-    return start_query(state.writeStream.outputMode("update").foreachBatch(publish), run, until_done)
+    return start_query(stream.writeStream.foreachBatch(publish), run, until_done)
 
 
 def summary_from_stream(spark: SparkSession, path: str, name: str, run: StreamRun | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 from compare import canon
 from pyspark.sql import functions as F
 
+from pvtables.operators.cohorts import collect_cohorts, pool_placebo
+from pvtables.operators.counts import reduce_records
 from pvtables.plans import jobs
 from pvtables.session import checkpoint_root
 from pvtables.sources.tables import read_ae_records
@@ -128,3 +130,21 @@ def test_a_backlog_of_small_files_is_one_batch(spark, name):
     assert canon(job(spark, inbox).collect()) == canon(job(spark, data_dir("sf0.001")).collect())
     for commits in runs() - before:
         assert [n for n in os.listdir(commits) if n.isdigit()] == ["0"]
+
+
+@pytest.mark.parametrize("name", ["overview"])
+def test_summary_stream_adds_up_batches_without_a_state_store(spark, name):
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = st.StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    schema = "subject_id string, pt string, sae string, group_number int, group_label string, treatment_assignment string"
+    schema += ", causality_coded string, aesi string, outcome string, discontinuation string"
+    # Made-up subjects.
+    for arrived in ([("A", "Rash", None), ("B", "Cough", None)], [("A", "Rash", "Yes"), ("C", "Rash", None), ("B", None, None)]):
+        rows = [(*row, 1, "Low dose", "Active", None, None, None, None) for row in arrived]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+        st.summaries_stream(spark.readStream.schema(schema).parquet(inbox), run, names=(name,))
+    reduced = reduce_records(pool_placebo(spark.read.parquet(inbox)))
+    expected = st.SUMMARIES[name](reduced, collect_cohorts(reduced))
+    assert canon(spark.read.parquet(run.table(name)).collect()) == canon(expected.collect())
+    # A state store would hold every subject and term in the executors' memory.
+    assert not os.path.exists(os.path.join(run.checkpoint, "state"))
