@@ -132,7 +132,7 @@ def test_a_backlog_of_small_files_is_one_batch(spark, name):
         assert [n for n in os.listdir(commits) if n.isdigit()] == ["0"]
 
 
-@pytest.mark.parametrize("name", ["overview", "event_frequency"])
+@pytest.mark.parametrize("name", ["overview", "subject_incidence", "event_frequency"])
 def test_summary_stream_adds_up_batches_without_a_state_store(spark, name):
     inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run = st.StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
