@@ -27,6 +27,7 @@ from pvtables.functions.timeparts import utc_date
 from pvtables.operators.cohorts import collect_cohorts, pool_placebo
 from pvtables.operators.counts import merge_reduced, reduce_records
 from pvtables.operators.profiles import late_arrivals
+from pvtables.operators.quality import dedup_records
 from pvtables.plans import report as rpt
 from pvtables.session import work_dir
 
@@ -204,12 +205,20 @@ def listing_stream(stream: DataFrame, run: StreamRun, until_done: bool = True):
 def dedup_stream(stream: DataFrame, run: StreamRun, until_done: bool = True):
     """Append only the first copy of every record to a deduplicated table.
 
-    The state remembers every record_id seen; copies may arrive in any later
-    batch, so no watermark can bound it without losing exactness.
+    Copies may arrive in any later batch, so each batch is compared with the
+    ids of the whole table so far.  A batch writes a partition of its own, which
+    it replaces when it is run again.
     """
-    first = stream.dropDuplicates(["record_id"])
-    writer = first.writeStream.format("parquet").option("path", run.table("records")).outputMode("append")
-    return start_query(writer, run, until_done)
+    spark, records = stream.sparkSession, run.table("records")
+
+    def publish(arrived: DataFrame, batch_id: int) -> None:
+        first = dedup_records(arrived)
+        if batch_id > 0:
+            held = spark.read.parquet(records).where(F.col("batch") < batch_id).select("record_id")
+            first = first.join(held, first["record_id"].eqNullSafe(held["record_id"]), "left_anti")
+        first.write.mode("overwrite").parquet(os.path.join(records, f"batch={batch_id}"))
+
+    return start_query(stream.writeStream.foreachBatch(publish), run, until_done)
 
 
 def daily_intake_stream(stream: DataFrame, run: StreamRun, until_done: bool = True):

@@ -148,3 +148,15 @@ def test_summary_stream_adds_up_batches_without_a_state_store(spark, name):
     assert canon(spark.read.parquet(run.table(name)).collect()) == canon(expected.collect())
     # A state store would hold every subject and term in the executors' memory.
     assert not os.path.exists(os.path.join(run.checkpoint, "state"))
+
+
+def test_dedup_stream_finds_copies_of_earlier_batches_without_a_state_store(spark):
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = st.StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    schema = "record_id long, pt string"
+    for arrived in ([(1, "Rash"), (1, "Rash"), (None, None)], [(2, "Cough"), (1, "Rash"), (None, None), (2, "Cough")]):
+        spark.createDataFrame(arrived, schema).coalesce(1).write.mode("append").parquet(inbox)
+        st.dedup_stream(spark.readStream.schema(schema).parquet(inbox), run)
+    held = spark.read.parquet(run.table("records")).select("record_id", "pt").collect()
+    assert canon(held) == canon([(1, "Rash"), (2, "Cough"), (None, None)])
+    assert not os.path.exists(os.path.join(run.checkpoint, "state"))
