@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from pvtables.functions.gamma import digamma, gamma_below, log_gamma
-from pvtables.operators import scan
+from pvtables.operators import quality, scan
 from pvtables.operators.scan import shuffled
 from pvtables.operators.signals import RatioModel, fit_ratios
 from pvtables.plans import signal_jobs as jobs
@@ -131,6 +131,17 @@ def test_term_sets(spark, tables):
     close({r[0]: tuple(r)[1:] for r in rows}, want)
 
 
+def test_reconciliation_deals_records_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "RECORDS_PER_TASK", 10)
+    # Made-up subjects, each with one record of another cohort.
+    columns = "randomisation_id long, subject_id string, group_number int, treatment_assignment string"
+    own = spark.createDataFrame([(i, f"s{i}", 1, "Active", None, None) for i in range(65)], f"{columns}, randomised_on date, followed_until date")
+    records = [(i, f"s{i}", 2, "Active", i, None, None) for i in range(65)]
+    found = quality.subject_reconciliation(spark.createDataFrame(records, f"{columns}, record_id long, pt string, start_date date"), own)
+    assert "hashpartitioning(randomisation_id" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 7), REPARTITION_BY_NUM" in plan
+    assert {tuple(r) for r in found.collect()} == {(i, "cohort", 1) for i in range(65)}
+
+
 def test_cumulative_incidence(spark, tables):
     classes = defaultdict(set)
     for t in tables.term_classes:
