@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import random
 import re
@@ -14,10 +15,11 @@ import numpy as np
 import pytest
 
 from pvtables.functions.gamma import digamma, gamma_below, log_gamma
-from pvtables.operators import quality, scan
+from pvtables.operators import patterns, quality, scan
 from pvtables.operators.scan import shuffled
 from pvtables.operators.signals import RatioModel, fit_ratios
 from pvtables.plans import signal_jobs as jobs
+from pvtables.session import checkpoint_root
 from table_folders import data_dir
 
 
@@ -131,6 +133,17 @@ def test_term_sets(spark, tables):
     close({r[0]: tuple(r)[1:] for r in rows}, want)
 
 
+def test_subjects_with_equal_terms_are_counted_together(spark):
+    files = lambda: set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/pvtables/grown_sets-*"))
+    before = files()
+    # Made-up subjects: all have the same three terms.
+    rows = [(f"subject {i}", term) for i in range(300) for term in ("Rash", "Cough", "Fever")]
+    found = patterns.term_sets(spark.createDataFrame(rows, "subject_id string, pt string")).collect()
+    assert {(r.terms, r.n_subjects) for r in found} == {(t, 300) for t in ("Cough + Fever", "Cough + Rash", "Fever + Rash", "Cough + Fever + Rash")}
+    sizes = [spark.read.parquet(path).count() for path in files() - before]
+    assert sizes and max(sizes) <= 3
+
+
 def test_reconciliation_deals_records_to_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(quality, "RECORDS_PER_TASK", 10)
     # Made-up subjects, each with one record of another cohort.
