@@ -16,22 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvtables.sources.csvfiles import read_csv_deliveries, write_delivery
-from pvtables.streaming.reports import StreamRun, start_query
+from pvtables.streaming.reports import BATCH_BYTES, StreamRun, start_query
 
 # Columns of Spark's binary-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Files handed to one micro-batch; bounds what a batch lists on the driver.
-FILES_PER_TRIGGER = 16
 
+def csv_ingest_stream(spark: SparkSession, folder: str, run: StreamRun, until_done: bool = True, files_per_trigger: int | None = None):
+    """Watch ``folder`` for CSV files and load each new file once.
 
-def csv_ingest_stream(spark: SparkSession, folder: str, run: StreamRun, until_done: bool = True, files_per_trigger: int = FILES_PER_TRIGGER):
-    """Watch ``folder`` for CSV files and load each new file once."""
+    Every micro-batch runs all steps of the reader, however few files it has.  A
+    backlog is therefore cut by size, unless ``files_per_trigger`` is given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .load(folder)
         .select("path")
     )

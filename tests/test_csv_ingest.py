@@ -95,6 +95,20 @@ def test_folder_watch_loads_each_file_once(spark):
     assert spark.read.parquet(run.table("quarantine")).count() == 2
 
 
+def test_folder_watch_loads_a_backlog_of_small_files_in_one_batch(spark):
+    from pvtables.streaming.csvstream import csv_ingest_stream
+    from pvtables.streaming.reports import StreamRun
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(20):
+        with open(os.path.join(folder, f"site{i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(f"{HEADER_A}\n{_row_a(i)}\n")
+    run = StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    csv_ingest_stream(spark, folder, run)
+    assert spark.read.parquet(run.table("records")).select("file_name").distinct().count() == 20
+    assert [n for n in os.listdir(os.path.join(run.checkpoint, "commits")) if n.isdigit()] == ["0"]
+
+
 def test_fields_are_split_at_every_comma_outside_quotes(spark):
     long_text = "x" * 100_000
     lines = [",b,c", ",b,c,d", f'a,"{long_text}",c', '"a, ""b""",c', 'a,"open', "a,b,", ""]
