@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -40,7 +41,8 @@ from pvtables.llm.saved import saved
 # Stands for a space in pieces.
 MARK = "▁"
 # White space before a space: such a space does not start a new word.
-SPACE_RUN = re.compile(r"\s ")
+# It begins with the space, since texts have few characters that a search for one stops at.
+SPACE_RUN = re.compile(r" (?<=\s )")
 WORD_START = re.compile(r"(?<=\S)(?= )")
 # Words that a Python worker remembers, about 160 MB.
 MAX_CACHED_WORDS = 800_000
@@ -217,8 +219,10 @@ def _running(values: np.ndarray) -> np.ndarray:
 def _aligned_slices(aligner: Aligner, batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
     """Align the texts of a task, some at a time.  Those that a tokenizer changes have no words."""
     for batch in text_slices(batches, "text", SLICE_BYTES):
-        known: dict[str, int] = {}
-        texts = [[known.setdefault(word, len(known)) for word in aligner.cut(text or "")] for text in batch.column("text").to_pylist()]
+        # A new word gets the next number.
+        known: defaultdict[str, int] = defaultdict()
+        known.default_factory = known.__len__
+        texts = [list(map(known.__getitem__, aligner.cut(text or ""))) for text in batch.column("text").to_pylist()]
         words = list(known)
         tokens = aligner.tokens(words)
         if not aligner.keeps(words, tokens):
