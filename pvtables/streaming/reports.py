@@ -2,12 +2,12 @@
 
 The stream keeps one piece of state: the AE rows reduced to one row per
 (cohort, subject, term) with row counts and flags, the same reduction the
-batch report starts from.  It is a table in hash buckets, so it may outgrow
-the memory of the executors.  Each micro-batch adds its own reduction to it,
-then recomputes the summaries from it with the batch code and overwrites the
-result tables.  Spark's checkpoint gives every row to one batch, and a batch
-starts from the table as the batches before left it, so re-running one after
-a restart writes the same tables again instead of counting rows twice.
+batch report starts from.  It is a table, so it may outgrow the memory of the
+executors.  Each micro-batch adds its own reduction as a partition and never
+writes those of earlier ones again, then recomputes the summaries from the
+table with the batch code and overwrites the result tables.  Spark's
+checkpoint gives every row to one batch, and a batch that is run again after a
+restart replaces its partition, so no row is counted twice.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pvtables.functions.cohort import is_event
 from pvtables.functions.timeparts import utc_date
 from pvtables.operators.cohorts import collect_cohorts, pool_placebo
-from pvtables.operators.counts import merge_reduced, reduce_records
+from pvtables.operators.counts import COHORT_KEYS, merge_reduced, reduce_records
 from pvtables.operators.profiles import late_arrivals
 from pvtables.operators.quality import dedup_records
 from pvtables.plans import report as rpt
@@ -154,32 +154,22 @@ def merge_into_snapshot(
     return touched
 
 
-# Hash buckets of the reduction snapshot kept by the summary stream.
-SNAPSHOT_BUCKETS = 64
-
-
-def summaries_stream(stream: DataFrame, run: StreamRun, names=tuple(SUMMARIES), until_done: bool = True, buckets: int = SNAPSHOT_BUCKETS):
+def summaries_stream(stream: DataFrame, run: StreamRun, names=tuple(SUMMARIES), until_done: bool = True):
     """Maintain the named summaries as tables under ``run``.
 
-    Each micro-batch is reduced to (cohort, subject, term) rows, which are added
-    to those of a bucketed snapshot.  The summaries are recomputed from the
-    snapshot and overwritten.
+    Each micro-batch is reduced to (cohort, subject, term) rows, which it writes
+    to a partition of its own.  The summaries are recomputed from the partitions
+    so far and overwritten.
     """
-    spark = stream.sparkSession
-    snapshot = run.table("reduced")
-    key = ["cohort", "cohort_label", "subject_id", "pt"]
+    spark, held = stream.sparkSession, run.table("reduced")
+    key = [*COHORT_KEYS, "subject_id", "pt"]
 
     def publish(arrived: DataFrame, batch_id: int) -> None:
-        # The reduction is read twice (touched buckets, then rows); keep it for
-        # the length of this batch only.
-        changed = reduce_records(pool_placebo(arrived)).persist()
-        try:
-            touched = merge_into_snapshot(spark, changed, snapshot, key, buckets, batch_id, merge_reduced)
-        finally:
-            changed.unpersist()
-        if not touched:
-            return
-        reduced = read_snapshot(spark, snapshot).drop("_bucket")
+        reduce_records(pool_placebo(arrived)).write.mode("overwrite").parquet(os.path.join(held, f"batch={batch_id}"))
+        reduced = spark.read.parquet(held).where(F.col("batch") <= batch_id).drop("batch")
+        if batch_id > 0:
+            # A subject may report a term again in a later batch.
+            reduced = merge_reduced(reduced, key)
         cohorts = collect_cohorts(reduced, validate=False)
         for name in names:
             SUMMARIES[name](reduced, cohorts).write.mode("overwrite").parquet(run.table(name))

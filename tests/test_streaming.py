@@ -150,6 +150,24 @@ def test_summary_stream_adds_up_batches_without_a_state_store(spark, name):
     assert not os.path.exists(os.path.join(run.checkpoint, "state"))
 
 
+def test_summary_stream_writes_only_what_arrived(spark):
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = st.StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Made-up subjects, 300 in each delivery.
+    for first in (0, 300):
+        subjects = spark.range(first, first + 300, 1, 1).selectExpr(
+            "string(id) AS subject_id", "'Rash' AS pt", "1 AS group_number", "'Low dose' AS group_label", "'Active' AS treatment_assignment",
+            *[f"string(null) AS {c}" for c in ("causality_coded", "aesi", "sae", "outcome", "discontinuation")],
+        )
+        subjects.write.mode("append").parquet(inbox)
+        st.summaries_stream(spark.readStream.schema(subjects.schema).parquet(inbox), run, names=("subject_incidence",))
+    result = spark.read.parquet(run.table("subject_incidence")).where("item = 'Rash' AND cohort = '1'")
+    assert [(r.n, r.denominator) for r in result.collect()] == [(600, 600)]
+    # Rows of the first delivery are not written again with the second.
+    written = spark.read.schema("subject_id string").option("recursiveFileLookup", True).parquet(run.table("reduced"))
+    assert written.where("subject_id IS NOT NULL").count() == 600
+
+
 def test_dedup_stream_finds_copies_of_earlier_batches_without_a_state_store(spark):
     inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run = st.StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
