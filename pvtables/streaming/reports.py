@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pvtables.functions.cohort import is_event
 from pvtables.functions.timeparts import utc_date
 from pvtables.operators.cohorts import collect_cohorts, pool_placebo
-from pvtables.operators.counts import COHORT_KEYS, merge_reduced, reduce_records
+from pvtables.operators.counts import COHORT_KEYS, cohort_totals, merge_reduced, reduce_records
 from pvtables.operators.profiles import late_arrivals
 from pvtables.operators.quality import dedup_records
 from pvtables.plans import report as rpt
@@ -166,13 +166,18 @@ def summaries_stream(stream: DataFrame, run: StreamRun, names=tuple(SUMMARIES),
 
     def publish(arrived: DataFrame, batch_id: int) -> None:
         reduce_records(pool_placebo(arrived)).write.mode("overwrite").parquet(os.path.join(held, f"batch={batch_id}"))
-        reduced = spark.read.parquet(held).where(F.col("batch") <= batch_id).drop("batch")
-        if batch_id > 0:
-            # A subject may report a term again in a later batch.
-            reduced = merge_reduced(reduced, key)
-        cohorts = collect_cohorts(reduced, validate=False)
-        for name in names:
-            SUMMARIES[name](reduced, cohorts).write.mode("overwrite").parquet(run.table(name))
+        rows = spark.read.parquet(held).where(F.col("batch") <= batch_id).drop("batch")
+        # A subject may report a term again in a later batch.
+        reduced = merge_reduced(rows, key) if batch_id > 0 else rows
+        # One row per cohort, read several times by the term summaries; the overview does without.
+        totals = cohort_totals(rows, margin=False).persist()
+        try:
+            cohorts = collect_cohorts(rows if set(names) == {"overview"} else totals, validate=False)
+            for name in names:
+                summary = SUMMARIES[name](rows, cohorts) if name == "overview" else SUMMARIES[name](reduced, cohorts, totals=totals)
+                summary.write.mode("overwrite").parquet(run.table(name))
+        finally:
+            totals.unpersist()
 
     return start_query(stream.writeStream.foreachBatch(publish), run, until_done)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pvtables.operators.cohorts import collect_cohorts, pool_placebo
 from pvtables.operators.counts import reduce_records
 from pvtables.plans import jobs
+from pvtables.plans import report as rpt
 from pvtables.session import checkpoint_root
 from pvtables.sources.tables import read_ae_records
 from pvtables.streaming import jobs as stream_jobs
@@ -168,6 +169,29 @@ def test_summary_stream_writes_only_what_arrived(spark):
     assert written.where("subject_id IS NOT NULL").count() == 600
 
 
+def test_frequency_stream_counts_each_cohort_once(spark, monkeypatch):
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = st.StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    saved = []
+
+    def frequency(reduced, cohorts, totals=None):
+        saved.append(totals is not None and totals.is_cached)
+        return rpt.event_frequency(reduced, cohorts, totals=totals)
+
+    monkeypatch.setitem(st.SUMMARIES, "event_frequency", frequency)
+    # Made-up subjects; the second delivery repeats the first.
+    events = spark.range(0, 3, 1, 1).selectExpr(
+        "string(id) AS subject_id", "'Rash' AS pt", "1 AS group_number", "'Low dose' AS group_label", "'Active' AS treatment_assignment",
+        *[f"string(null) AS {c}" for c in ("causality_coded", "aesi", "sae", "outcome", "discontinuation")],
+    )
+    for _ in range(2):
+        events.write.mode("append").parquet(inbox)
+        st.summaries_stream(spark.readStream.schema(events.schema).parquet(inbox), run, names=("event_frequency",))
+    result = spark.read.parquet(run.table("event_frequency")).where("item = 'Rash' AND cohort = '1'")
+    assert [(r.n, r.denominator) for r in result.collect()] == [(6, 6)]
+    assert saved == [True, True]
+
+
 def test_dedup_stream_finds_copies_of_earlier_batches_without_a_state_store(spark):
     inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run = st.StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
